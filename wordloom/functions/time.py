@@ -49,5 +49,5 @@ def utc_hour_start(ts: Column | str) -> Column:
 def file_day_midnight_seconds(name: Column | str) -> Column:
     """Epoch seconds of 00:00 UTC of the date in an ``actions-YYYY-MM-DD.log`` name."""
     n = F.col(name) if isinstance(name, str) else name
-    day = F.try_to_date(F.regexp_extract(n, DAILY_ACTION_FILE, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(n, DAILY_ACTION_FILE, 1), "yyyy-MM-dd")
     return F.when(n.rlike(DAILY_ACTION_FILE), F.unix_date(day).cast("long") * 86400)
