@@ -45,11 +45,15 @@ def daily_users(lines: DataFrame) -> DataFrame:
     )
 
 
-def estimated_daily_users(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of daily distinct keys; an ``rsd`` of 0.5% puts a 2%
-    error bound four standard errors away."""
+def estimated_daily_users(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Distinct keys per day from mergeable HyperLogLog sketches.
+
+    The sketch keeps exact coupon lists while a day is small and switches to
+    ``2**lg_k`` registers when it grows; ``lg_k`` 16 gives a relative standard
+    error of about 0.4%, so a 2% bound lies five standard errors away.
+    """
     return timed_actions(lines).groupBy(utc_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("users_est")
     )
 
 

@@ -161,13 +161,17 @@ def bucket_totals(lines: DataFrame, threshold: int = 5) -> DataFrame:
     )
 
 
-def estimated_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct words per file (mergeable sketches, no
-    shuffle of the words themselves)."""
+def estimated_distinct_words(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct words per file from mergeable HyperLogLog sketches.
+
+    Sketches are merged across tasks instead of shuffling the words; small
+    files stay exact (coupon lists), and ``lg_k`` 14 keeps the error of large
+    ones near 0.8%, well inside a 5% bound.
+    """
     return (
         tokenize_whitespace(lines, keep=["path"])
         .groupBy("path")
-        .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words_est"))
     )
 
 
@@ -302,6 +306,8 @@ _PROSE_TOKENS = (
     f"FROM {_DISTINCT_PROSE})"
 )
 
+DISTINCT_PROSE_LINES_SQL = f"SELECT line FROM {_DISTINCT_PROSE}"
+
 WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS cnt FROM {_PROSE_TOKENS} GROUP BY word"
 
 WORD_COUNT_CLEAN_SQL = f"""

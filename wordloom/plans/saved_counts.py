@@ -183,6 +183,8 @@ SELECT word, sum(cnt)::BIGINT AS cnt, count(DISTINCT regexp_replace(path, '/[^/]
 FROM {_PAIRS} WHERE cnt IS NOT NULL GROUP BY word
 """
 
+MERGED_TOTALS_SQL = f"SELECT word, cnt FROM ({MERGE_SAVED_COUNTS_SQL})"
+
 SAVED_COUNT_QUARANTINE_SQL = f"""
 WITH l AS (SELECT DISTINCT path, byte_offset, line FROM count_lines),
 bad AS (SELECT DISTINCT path, byte_offset FROM {_PAIRS} WHERE cnt IS NULL)
