@@ -50,10 +50,12 @@ def estimated_daily_users(lines: DataFrame, lg_k: int = 16) -> DataFrame:
 
     The sketch keeps exact coupon lists while a day is small and switches to
     ``2**lg_k`` registers when it grows; ``lg_k`` 16 gives a relative standard
-    error of about 0.4%, so a 2% bound lies five standard errors away.
+    error of about 0.4%, so a 2% bound lies five standard errors away.  The
+    sketch skips empty strings, so every key is prefixed with one fixed
+    character to keep the empty key countable.
     """
     return timed_actions(lines).groupBy(utc_date("event_time").alias("day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), F.col("key")), lg_k)).cast("double").alias("users_est")
     )
 
 
