@@ -30,8 +30,6 @@ from wordloom.functions.text import ALL_HAN, HAN_RUN, SEGMENT_RUN, lower_ascii,
 # Dictionaries up to this size (in bytes of term text) are broadcast.
 BROADCAST_LIMIT_BYTES = 64 << 20
 
-CELL = "struct<pos:int,best:int,ch:string>"
-WORD = "struct<word:string,matched:boolean>"
 
 
 def dictionary_keys(lexicon: DataFrame) -> DataFrame:
@@ -70,53 +68,69 @@ def line_runs(lines: DataFrame, keys: Sequence[str] = ("path", "byte_offset")) -
     return lines.select(*keys, F.posexplode(runs).alias("run_idx", "run"))
 
 
-def _candidates(run: Column, longest: int) -> Column:
-    """Per position of a Han run: ``struct(pos, subs)`` where ``subs`` holds the
-    substrings of length 1 to ``longest`` starting there.  An ASCII run is one
-    position holding the whole run."""
-    n = F.length(run)
-    han = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.struct(
-            i.alias("pos"),
-            F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(longest), n - i)),
-                lambda k: F.substring(run, i + 1, k),
-            ).alias("subs"),
-        ),
+def _candidates(runs: DataFrame, keys: list[str], longest: int) -> DataFrame:
+    """``(*keys, run_idx, pos, ch, k, sub)``: for every position of a Han run the
+    substrings of length ``k + 1`` (up to ``longest``) starting there, with the
+    position's character ``ch``.  An ASCII run is one position holding the whole
+    run.  Both explodes are code-generated; the run text is only referenced,
+    never copied per position."""
+    n = F.length("run")
+    is_han = F.col("run").rlike("^" + HAN_RUN)
+    positions = runs.select(
+        *keys, "run_idx", "run", is_han.alias("han"),
+        F.explode(F.when(is_han, F.sequence(F.lit(0), n - 1)).otherwise(F.array(F.lit(0)))).alias("pos"),
+    )
+    rest = F.length("run") - F.col("pos")
+    spans = positions.select(
+        *keys, "run_idx", "run", "han", "pos",
+        F.explode(F.when(F.col("han"), F.sequence(F.lit(1), F.least(F.lit(longest), rest)))
+                  .otherwise(F.array(n))).alias("len"),
+    )
+    return spans.select(
+        *keys,
+        "run_idx",
+        F.col("pos").cast("int").alias("pos"),
+        F.when(F.col("han"), F.substring(F.col("run"), F.col("pos") + 1, F.lit(1))).otherwise(F.col("run")).alias("ch"),
+        (F.col("len") - 1).alias("k"),
+        F.substring(F.col("run"), F.col("pos") + 1, F.col("len")).alias("sub"),
     )
-    ascii_run = F.array(F.struct(F.lit(0).alias("pos"), F.array(run).alias("subs")))
-    return F.when(run.rlike("^" + HAN_RUN), han).otherwise(ascii_run)
 
 
 def _fold(cells: Column) -> Column:
-    """Walks the sorted cells of a run, emitting the longest match (or one
-    character) at each word start and skipping the characters it covers."""
-    init = F.struct(F.lit(0).alias("next"), F.array().cast(f"array<{WORD}>").alias("out"))
+    """Walks the sorted cells of a run from the left, keeping only the start
+    positions of words: at a word start the longest match (or one character)
+    is taken and the characters it covers are skipped.  The words are then
+    built from the starts in one pass."""
+    init = F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("starts"))
 
     def step(acc: Column, c: Column) -> Column:
-        length = F.when(c["best"] > 0, c["best"]).otherwise(F.lit(1))
-        word = F.array_join(F.transform(F.slice(cells, c["pos"] + 1, length), lambda x: x["ch"]), "")
-        emitted = F.struct(
-            (acc["next"] + length).alias("next"),
-            F.concat(acc["out"], F.array(F.struct(word.alias("word"), (c["best"] > 0).alias("matched")))).alias("out"),
+        moved = F.struct(
+            (acc["next"] + F.greatest(c["best"], F.lit(1))).alias("next"),
+            F.concat(acc["starts"], F.array(c["pos"])).alias("starts"),
         )
-        return F.when(c["pos"] == acc["next"], emitted).otherwise(acc)
+        return F.when(c["pos"] == acc["next"], moved).otherwise(acc)
+
+    starts = F.aggregate(cells, init, step, lambda acc: acc["starts"])
+
+    def word(start: Column) -> Column:
+        cell = F.get(cells, start)
+        chars = F.transform(F.slice(cells, start + 1, F.greatest(cell["best"], F.lit(1))), lambda x: x["ch"])
+        return F.struct(F.array_join(chars, "").alias("word"), (cell["best"] > 0).alias("matched"))
 
-    return F.aggregate(cells, init, step, lambda acc: acc["out"])
+    return F.transform(starts, word)
 
 
 def segment_runs(runs: DataFrame, dictionary: Dictionary, keys: Sequence[str] = ("path", "byte_offset")) -> DataFrame:
     """``(*keys, run_idx, words)`` where ``words`` is the run's cut as
     ``array<struct<word, matched>>``; ``matched`` marks dictionary terms."""
     keys = list(keys)
-    cand = runs.select(*keys, "run_idx", F.inline(_candidates(F.col("run"), dictionary.longest)))
-    subs = cand.select(*keys, "run_idx", "pos", F.posexplode("subs").alias("k", "sub"))
+    subs = _candidates(runs, keys, dictionary.longest)
     terms = dictionary.for_join().select(F.col("term").alias("sub"), F.lit(True).alias("hit"))
     looked_up = subs.join(terms, "sub", "left")
-    per_pos = looked_up.groupBy(*keys, "run_idx", "pos").agg(
+    # The character is a grouping key rather than an aggregate, which keeps
+    # this a hash aggregate (a string aggregate buffer would force a sort).
+    per_pos = looked_up.groupBy(*keys, "run_idx", "pos", "ch").agg(
         F.max(F.when(F.col("hit"), F.col("k") + 1).otherwise(F.lit(0))).cast("int").alias("best"),
-        F.max(F.when(F.col("k") == 0, F.col("sub"))).alias("ch"),
     )
     per_run = per_pos.groupBy(*keys, "run_idx").agg(
         F.array_sort(F.collect_list(F.struct(F.col("pos").cast("int").alias("pos"), "best", "ch"))).alias("cells")

@@ -165,6 +165,10 @@ def lexicon_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexicon_report(lexicon(spark, tables_dir))
 
 
+def lexicon_entry_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lexicon_problems(lexicon(spark, tables_dir))
+
+
 def lexicon_induction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_word_candidates(*_inputs(spark, tables_dir))
 
