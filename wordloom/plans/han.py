@@ -173,7 +173,7 @@ def lexicon_induction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_word_candidates(*_inputs(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- the same results as DuckDB SQL
 # The segmentation statement uses a different method from the Spark job: one
 # regular expression whose alternatives are the usable terms longest first,
 # then a single Han character, then an ASCII run.  DuckDB builds it from the

@@ -224,7 +224,7 @@ def late_action_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_lines(log_lines(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- the same results as DuckDB SQL
 
 _ROUTED = """(
   SELECT path, byte_offset, line,

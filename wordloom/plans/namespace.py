@@ -110,7 +110,7 @@ def directory_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory_totals(fs_entries(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- the same results as DuckDB SQL
 
 STORAGE_BY_OWNER_SQL = """
 SELECT owner, count(*)::BIGINT AS files, sum(size)::BIGINT AS bytes, sum(size * replication)::BIGINT AS raw_bytes

@@ -296,7 +296,7 @@ def line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_length_percentiles(prose_lines(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- the same results as DuckDB SQL
 # Each statement reads the tables as views named after them and states what
 # the query of the same name returns; the tests compare both.
 

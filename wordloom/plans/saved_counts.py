@@ -159,7 +159,7 @@ def new_words_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_appearances(count_lines(spark, tables_dir))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- the same results as DuckDB SQL
 
 _PAIRS = """(
   SELECT path, byte_offset, (i - 1)::INTEGER AS pair_no, w AS word,
