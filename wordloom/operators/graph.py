@@ -3,10 +3,11 @@
 The alternating *large-star* / *small-star* method of Kiveris, Lattanzi,
 Mirrokni, Rastogi and Vassilvitskii ("Connected Components in MapReduce and
 Beyond", SoCC 2014) converges in O(log^2 n) rounds.  Each round is a
-``min`` aggregation per node plus an equi-join, so a node of very high degree
-is handled by partial aggregation and by adaptive execution's skew-join
-splitting rather than by one task holding its neighbour list.  The edge set is
-checkpointed every round to cut the growing lineage.
+``min`` aggregation per node plus an equi-join.  The minima are checkpointed
+before they are joined: both sides of the join are then plain shuffles, which
+adaptive execution can split, so the edges of a node of very high degree are
+spread over several tasks.  The edge set is checkpointed every round as well,
+which cuts the growing lineage.
 """
 
 from __future__ import annotations
@@ -24,29 +25,25 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     linked = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _undirected(linked)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     down = e.where(F.col("v") < F.col("u"))
-    m = down.groupBy("u").agg(F.min("v").alias("m"))
+    m = down.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     leaves = down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return _undirected(leaves.union(centre))
 
 
 def _fingerprint(e: DataFrame) -> tuple:
-    row = e.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(2147483647))).alias("h1"),
-        F.sum(F.pmod(F.hash("v", "u").cast("long"), F.lit(2147483647))).alias("h2"),
-    ).first()
-    return (row["n"], row["h1"], row["h2"])
+    """Identifies an edge set without repeats; neither part can overflow."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``u`` and ``v``
@@ -54,15 +51,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """
     checkpoint_root(edges.sparkSession)
     e = _undirected(edges.select("u", "v")).checkpoint()
-    before = _fingerprint(e)
-    for _ in range(max_rounds):
+    before, after = None, _fingerprint(e)
+    while after != before:
         e = _small_star(_large_star(e)).checkpoint()
-        after = _fingerprint(e)
-        if after == before:
-            break
-        before = after
-    else:
-        raise RuntimeError("connected components did not converge")
+        before, after = after, _fingerprint(e)
     comp = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (
         nodes.select("node")
