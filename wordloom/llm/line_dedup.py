@@ -29,7 +29,7 @@ WIDTH, BANDS, ROWS = 9, 10, 4
 MULTIPLIERS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 #: Bytes of text handled at once, which bounds a task's memory.
-TEXT_AT_ONCE = 1 << 20
+TEXT_AT_ONCE = 1 << 18
 
 
 class _Lines:

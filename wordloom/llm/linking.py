@@ -88,11 +88,13 @@ def link_similar_sets(
         rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     )
     groups = scratch.write(rows.join(shared, "key").select("key", "id", "first").distinct())
-    sets = scratch.write(load_sets(groups.select("id").distinct()))
+    # Written first, so that the planner knows their size and need not shuffle texts for a short list of ids.
+    ids = scratch.write(groups.select("id").distinct())
+    sets = scratch.write(load_sets(ids))
 
     stars = groups.where("id <> first").select(F.col("first").alias("u"), F.col("id").alias("v")).distinct()
     links = scratch.write(_confirmed(stars, sets, percent))
-    nodes = groups.select(F.col("id").alias("node")).distinct()
+    nodes = ids.withColumnRenamed("id", "node")
     found = scratch.write(connected_components(nodes, links).withColumnRenamed("node", "id"))
 
     placed = groups.join(found, "id")

@@ -24,6 +24,9 @@ from wordloom.llm.tables import Scratch
 
 COLLECTIONS, HASHES = 14, 3
 
+#: Documents handled at once; so few that their shingles stay in the processor's cache.
+DOCUMENTS_AT_ONCE = 100
+
 #: Odd multipliers, one per minhash.
 MULTIPLIERS = mix(np.arange(1, COLLECTIONS * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -53,8 +56,8 @@ def _collections(sets: list[np.ndarray]) -> np.ndarray:
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
+                batch = whole.slice(at, DOCUMENTS_AT_ONCE)
                 sets = list(_shingle_sets(batch["text"], width))
                 size = np.array([len(s) for s in sets])
                 full = np.flatnonzero(size)
@@ -82,8 +85,8 @@ def _signatures(width: int):
 def _load_sets(documents: DataFrame, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
+                batch = whole.slice(at, DOCUMENTS_AT_ONCE)
                 sets = [s.view(np.int64) for s in _shingle_sets(batch["text"], width)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 

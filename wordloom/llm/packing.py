@@ -161,6 +161,12 @@ def _packer(length: int):
     return run
 
 
+def encode_documents(documents: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
+    """``(doc_id, place, tokens)``: each document's place on the curve and its subword ids, closed by ``end_id``."""
+    schema = "doc_id bigint, place bigint, tokens binary"
+    return documents.select("doc_id", "text").mapInArrow(_encoder(tokenizer_json, end_id), schema)
+
+
 def pack_documents(
     documents: DataFrame, tokenizer_json: str, end_id: int, length: int = 4096
 ) -> DataFrame:
@@ -176,11 +182,7 @@ def pack_documents(
     each other by ``doc_id``; repeated rows are packed each.
     """
     scratch = Scratch(documents.sparkSession, "packing")
-    encoded = scratch.write(
-        documents.select("doc_id", "text").mapInArrow(
-            _encoder(tokenizer_json, end_id), "doc_id bigint, place bigint, tokens binary"
-        )
-    )
+    encoded = scratch.write(encode_documents(documents, tokenizer_json, end_id))
     ordered = encoded.repartitionByRange(F.col("place"), F.col("doc_id")).sortWithinPartitions("place", "doc_id")
     return ordered.select("doc_id", "tokens").mapInArrow(
         _packer(length),

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontamination, line_dedup, near_dedup, packing, permutation_index, quality, toxicity, url_model, warc
+from wordloom.llm import attention_lm, decontamination, line_dedup, near_dedup, packing, permutation_index, quality, toxicity, url_model, warc
 from wordloom.sources.tables import table_path
 
 #: Hosts and paths that are allowed or blocked; the longest fitting rule decides.
@@ -85,3 +85,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every document with the first line that it repeats, exactly or nearly."""
     return line_dedup.repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text, by word counts and by the attention model; a seventh is held out."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    scores = attention_lm.log_probabilities(documents, held_out, tokenizer_json("word_bpe_49k.json"), end_id=2)
+    return (
+        attention_lm.unigram_scores(documents, held_out)
+        .join(scores, "doc_id")
+        .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    )
