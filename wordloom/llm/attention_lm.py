@@ -27,13 +27,13 @@ from wordloom.llm.packing import encode_documents
 from wordloom.llm.tables import Scratch
 
 WINDOW, LEAD = 32, 8
-FREQUENT, SHARED = 126, 64
+FREQUENT, SHARED = 254, 128
 CLASSES = FREQUENT + SHARED + 1  # and the start of a text
 START = CLASSES - 1
-WIDTH = 16
+WIDTH = 32
 
 #: Training: rounds of averaging, steps of a task in each round, and windows in a step.
-ROUNDS, STEPS, WINDOWS = 3, 120, 64
+ROUNDS, STEPS, WINDOWS = 3, 250, 64
 
 #: Subwords scored at once, which bounds a task's memory.
 SCORED_AT_ONCE = 1 << 16
