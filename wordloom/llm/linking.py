@@ -6,8 +6,8 @@ every link that matters for the connected components:
 
 1. In each key's group all sets are compared with the group's smallest id only.
    Almost all links of a large group are found this way.
-2. Sets that still share a key with a set of another component go through a
-   prefix-filtered join: shingles are ordered by rarity, and two sets that are
+2. Sets that still share a key with a set of another component, other than that
+   smallest one, go through a prefix-filtered join: shingles are ordered by rarity, and two sets that are
    similar enough must share one of their rarest shingles at positions that
    leave room for the required overlap.  This finds all remaining links exactly
    and skips pairs that only have frequent shingles in common.
@@ -97,7 +97,8 @@ def link_similar_sets(
     nodes = ids.withColumnRenamed("id", "node")
     found = scratch.write(connected_components(nodes, links).withColumnRenamed("node", "id"))
 
-    placed = groups.join(found, "id")
+    # The first set of a group has been compared with all others; what may be open is between those.
+    placed = groups.where("id <> first").join(found, "id")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     unsettled = placed.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct()
     prefixes = scratch.write(_rare_prefixes(sets.join(unsettled, "id"), percent))
