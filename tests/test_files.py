@@ -133,6 +133,46 @@ def test_reloading_files_replaces_their_rows(spark, workdir):
     assert spark.read.parquet(table).count() == 3
 
 
+def test_reloading_keeps_other_null_partitions_and_drops_moved_rows(spark, workdir):
+    table, schema = os.path.join(workdir, "table"), "path string, n int, d string"
+
+    def load(rows, files):
+        loaded = spark.createDataFrame([(f,) for f in files], "path string")
+        replace_rows_of_files(spark.createDataFrame(rows, schema), table, partition_by=["d"], loaded=loaded)
+        return sorted((tuple(r) for r in spark.read.parquet(table).select("path", "n", "d").collect()), key=repr)
+
+    assert load([("/a", 1, None), ("/a", 2, "d1")], ["/a"]) == [("/a", 1, None), ("/a", 2, "d1")]
+    assert load([("/b", 3, None)], ["/b"]) == [("/a", 1, None), ("/a", 2, "d1"), ("/b", 3, None)]
+    # The only row of d1 moves to d2, and a file that is loaded without rows loses its own.
+    assert load([("/a", 2, "d2")], ["/a", "/b"]) == [("/a", 2, "d2")]
+
+
+def test_failed_and_repeated_runs_leave_the_quarantine_alone(spark, workdir):
+    source, out = _line_table(spark, workdir, ["a 1", "b 1.5"]), os.path.join(workdir, "sorted")
+    jobs.word_sort(spark, source, out)
+    with pytest.raises(AnalysisException):
+        jobs.word_sort(spark, source, out)
+    assert spark.read.parquet(out + ".quarantine").count() == 1
+    rows = [("/l/actions-1.log", 0, "1\tlogin\tnot-a-time\tip"), ("/l/actions-1.log", 9, "5\tDi"), ("/l/users.txt", 0, "5\tDi")]
+    logs, table = os.path.join(workdir, "log"), os.path.join(workdir, "actions")
+    spark.createDataFrame(rows, "path string, byte_offset bigint, line string").write.parquet(logs)
+    for _ in range(2):
+        jobs.action_log_table(spark, logs, table)
+        bad = spark.read.parquet(table + ".quarantine").select("line", "reason").collect()
+        assert sorted(map(tuple, bad)) == [("1\tlogin\tnot-a-time\tip", "no_event_time"), ("5\tDi", "action_too_few_fields")]
+
+
+def test_new_words_are_counted_as_often_as_they_occur(spark):
+    from wordloom.operators.segment import Dictionary
+    from wordloom.plans.han import new_word_candidates
+
+    rows = [("/a", i, line) for i, line in enumerate(["甲乙", "丙", "甲乙", "丁戊己", "甲乙", "庚"])]
+    lines = spark.createDataFrame(rows, "path string, byte_offset bigint, line string")
+    terms = Dictionary(spark.createDataFrame([("辛", 1, None)], "term string, freq bigint, tag string"))
+    found = new_word_candidates(lines, terms, min_count=3, min_cohesion=0.0).collect()
+    assert [(r["word"], r["freq"]) for r in found] == [("甲乙", 3)]
+
+
 def test_latest_counts_upsert_is_idempotent(spark):
     from wordloom.plans.saved_counts import latest_counts, upsert_latest
 

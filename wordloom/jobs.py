@@ -69,9 +69,9 @@ def word_count_followers(spark, source, output, **_):
     """Follower count; lines whose last token passed the test are reported and quarantined."""
     lines = _lines(spark, source)
     errors = prose.follower_error_lines(lines)
+    write_tsv(prose.follower_frequencies(lines), output, COUNT_FIELDS)
     write_quarantine(errors.withColumn("reason", F.lit("test_on_last_token")), _quarantine_path(output))
     log.warning("%d lines ended on a passing test", spark.read.parquet(_quarantine_path(output)).count())
-    write_tsv(prose.follower_frequencies(lines), output, COUNT_FIELDS)
 
 
 def word_count_lowercase(spark, source, output, **_):
@@ -93,49 +93,53 @@ def word_sort(spark, source, output, **_):
     """Saved counts in ascending count order in one file; bad lines quarantined."""
     lines = _lines(spark, source)
     bad = saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count")
-    write_quarantine(bad, _quarantine_path(output))
     write_single_ordered(saved_counts.saved_pairs(lines), output, ["cnt", "word"], COUNT_FIELDS)
+    write_quarantine(bad, _quarantine_path(output))
 
 
 def merge_saved_counts(spark, source, output, **_):
     lines = _lines(spark, source)
-    write_quarantine(
-        saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count"), _quarantine_path(output)
-    )
+    bad = saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count")
     write_tsv(saved_counts.merged_counts(lines), output, COUNT_FIELDS)
+    write_quarantine(bad, _quarantine_path(output))
 
 
 def user_action_join(spark, source, output, **_):
     """Joined user and action records in 4 shards keyed by key; malformed lines quarantined."""
     lines = _lines(spark, source)
-    write_quarantine(malformed_records(lines), _quarantine_path(output))
     joined = logs.user_action_rows(lines)
     write_sharded(joined, output, "key", 4, ("key", "u1", "u2", "a1", "a2", "a3"))
+    write_quarantine(malformed_records(lines), _quarantine_path(output))
+
+
+def _load(lines, rows, bad, output, partition_by=()):
+    """Replaces the rows of the files in ``lines``, and their rejected lines in the quarantine."""
+    files = lines.select("path").distinct()
+    replace_rows_of_files(rows, output, partition_by=partition_by, loaded=files)
+    replace_rows_of_files(bad, _quarantine_path(output), loaded=files)
 
 
 def saved_counts_table(spark, source, output, **_):
     """Loads saved counts into a parquet table partitioned by run; reloading replaces a file's rows."""
     lines = _lines(spark, source)
-    write_quarantine(
-        saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count"), _quarantine_path(output)
-    )
+    bad = saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count")
     rows = saved_counts.saved_pairs(lines).withColumn("run", F.regexp_replace("path", "/[^/]*$", ""))
-    replace_rows_of_files(rows, output, partition_by=["run"])
+    _load(lines, rows, bad, output, partition_by=["run"])
 
 
 def action_log_table(spark, source, output, **_):
     """Loads action lines into a table partitioned by UTC event date; reloading replaces a file's rows."""
     lines = _lines(spark, source)
-    write_quarantine(malformed_records(lines).unionByName(unparsed_time_records(lines)), _quarantine_path(output))
+    short = malformed_records(lines).where(F.col("reason").startswith("action"))
     rows = action_records(lines).withColumn("event_date", utc_date("event_time"))
-    replace_rows_of_files(rows, output, partition_by=["event_date"])
+    _load(lines, rows, short.unionByName(unparsed_time_records(lines)), output, partition_by=["event_date"])
 
 
 def user_table(spark, source, output, **_):
     """Loads user lines into a table; reloading replaces a file's rows."""
     lines = _lines(spark, source)
-    write_quarantine(malformed_records(lines).where(F.col("reason").startswith("user")), _quarantine_path(output))
-    replace_rows_of_files(user_records(lines), output)
+    short = malformed_records(lines).where(F.col("reason").startswith("user"))
+    _load(lines, user_records(lines), short, output)
 
 
 JOBS: dict[str, Callable] = {

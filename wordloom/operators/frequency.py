@@ -36,11 +36,9 @@ def with_position(rows: DataFrame, *order: Column | str, name: str = "position")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must see the same range partitioning; when the
-        # session does not reuse exchanges, materialise it once instead.
-        checkpoint_root(spark)
-        tagged = tagged.checkpoint()
+    # Both branches below must see the same ranges, so these are materialised once.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     offsets = sizes.select(
         "_part",

@@ -61,8 +61,9 @@ def malformed_records(lines: DataFrame) -> DataFrame:
 
 def unparsed_time_records(lines: DataFrame) -> DataFrame:
     """Well-formed action lines whose time field could not be read."""
-    return action_records(lines).where(F.col("event_time").isNull()).select(
-        "path", "byte_offset", F.col("raw_time").alias("line"), F.lit("no_event_time").alias("reason")
+    f = _fields(lines, "action").where(F.size("_f") >= len(ACTION_FIELDS)).withColumn("raw_time", F.get("_f", F.lit(2)))
+    return f.where(parse_event_time("raw_time").isNull()).select(
+        "path", "byte_offset", "line", F.lit("no_event_time").alias("reason")
     )
 
 

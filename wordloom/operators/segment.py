@@ -141,6 +141,6 @@ def segment_runs(runs: DataFrame, dictionary: Dictionary, keys: Sequence[str] =
 def segment_lines(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     """``(path, byte_offset, run_idx, widx, word, matched)``: one row per word."""
     cut = segment_runs(line_runs(lines), dictionary)
-    return cut.select("path", "byte_offset", "run_idx", F.posexplode("words").alias("widx", "w")).select(
+    return cut.select("path", "byte_offset", "run_idx", F.posexplode_outer("words").alias("widx", "w")).select(
         "path", "byte_offset", "run_idx", "widx", "w.word", "w.matched"
     )

@@ -105,7 +105,7 @@ def new_word_candidates(
                 F.transform(
                     F.sequence(F.lit(1), F.lit(max_len)),
                     lambda k: F.transform(
-                        F.sequence(F.lit(0), F.greatest(n - k, F.lit(-1))),
+                        F.when(n >= k, F.sequence(F.lit(0), n - k)).otherwise(F.array().cast("array<int>")),
                         lambda i: F.substring(F.col("run"), i + 1, k),
                     ),
                 )

@@ -53,23 +53,29 @@ def write_bucketed(rows: DataFrame, path: str, bucket: str, key: str, fields: Se
 def write_single_ordered(rows: DataFrame, path: str, order: Sequence[Column | str], fields: Sequence[str]) -> None:
     """Writes one text file holding all rows in ``order``.
 
-    The sort itself is distributed (range partitioning); only the final write
-    of the single requested file runs in one task, reading the sorted ranges
-    one after another.
+    One file needs one writer, so a single task sorts and writes all rows,
+    spilling to disk as needed.
     """
     (
-        rows.orderBy(*order)
+        rows.repartition(1)
+        .sortWithinPartitions(*order)
         .select(tsv_line(*fields).alias("value"))
-        .coalesce(1)
         .write.mode("errorifexists")
         .text(path)
     )
 
 
 def write_quarantine(bad: DataFrame, path: str) -> None:
-    """Appends rejected lines (with their ``path``, ``byte_offset`` and reason)
-    to a parquet quarantine table."""
-    bad.write.mode("append").parquet(path)
+    """Writes rejected lines (with their ``path``, ``byte_offset`` and reason)
+    to a new parquet table; fails if ``path`` exists."""
+    bad.write.mode("errorifexists").parquet(path)
+
+
+def _in_partitions(rows: DataFrame, partitions: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on all columns of ``partitions``, where null equals null."""
+    wanted = partitions.toDF(*[f"_{c}" for c in partitions.columns])
+    same = [rows[c].eqNullSafe(wanted[f"_{c}"]) for c in partitions.columns]
+    return rows.join(wanted, same, how)
 
 
 def replace_rows_of_files(
@@ -77,14 +83,16 @@ def replace_rows_of_files(
     table: str,
     file_col: str = "path",
     partition_by: Sequence[str] = (),
+    loaded: DataFrame | None = None,
 ) -> None:
     """Merges ``rows`` into a parquet table, replacing earlier rows of the same files.
 
-    Rows of files that are not being loaded are kept; rows of the loaded files
-    are replaced, so loading a file again never duplicates it.  The merged
-    partitions are checkpointed to the shared checkpoint folder before the
-    table is overwritten, because Spark cannot overwrite a table it is still
-    reading.  Only the touched partitions are rewritten.
+    ``loaded`` names the files being loaded in its column ``file_col``; by
+    default those of ``rows``.  A loaded file without a row loses its earlier
+    rows.  Rows of other files are kept.  The merged rows are checkpointed to
+    the shared checkpoint folder before the table is overwritten, because Spark
+    cannot overwrite a table it is still reading.  Only the touched partitions
+    are rewritten, unless one of them loses its last row: then the whole table is.
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
@@ -95,18 +103,21 @@ def replace_rows_of_files(
     if existing is None:
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(table)
         return
-    loaded = rows.select(file_col).distinct()
-    kept = existing.join(loaded, file_col, "left_anti")
+    files = (rows if loaded is None else loaded).select(file_col).distinct()
+    others = existing.join(files, file_col, "left_anti")
+    new = rows.select(*existing.columns)
+    mode = "static"
+    merged = others.unionByName(new)
     if partition_by:
-        touched = rows.select(*partition_by).union(
-            existing.join(loaded, file_col, "left_semi").select(*partition_by)
-        ).distinct()
-        kept = kept.join(touched, list(partition_by), "left_semi")
-    merged = kept.unionByName(rows.select(*existing.columns)).checkpoint(eager=True)
+        replaced = existing.join(files, file_col, "left_semi")
+        touched = new.select(*partition_by).union(replaced.select(*partition_by)).distinct().checkpoint()
+        part = _in_partitions(others, touched, "left_semi").unionByName(new).checkpoint()
+        if _in_partitions(touched, part.select(*partition_by).distinct(), "left_anti").isEmpty():
+            merged, mode = part, "dynamic"
     (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if partition_by else "static")
+        merged.checkpoint()
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_by)
         .parquet(table)
     )
-
