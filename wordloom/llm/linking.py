@@ -92,7 +92,7 @@ def link_similar_sets(
     ids = scratch.write(groups.select("id").distinct())
     sets = scratch.write(load_sets(ids))
 
-    stars = groups.where("id <> first").select(F.col("first").alias("u"), F.col("id").alias("v")).distinct()
+    stars = scratch.write(groups.where("id <> first").select(F.col("first").alias("u"), F.col("id").alias("v")).distinct())
     links = scratch.write(_confirmed(stars, sets, percent))
     nodes = ids.withColumnRenamed("id", "node")
     found = scratch.write(connected_components(nodes, links).withColumnRenamed("node", "id"))
@@ -100,7 +100,7 @@ def link_similar_sets(
     # The first set of a group has been compared with all others; what may be open is between those.
     placed = groups.where("id <> first").join(found, "id")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    unsettled = placed.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct()
+    unsettled = scratch.write(placed.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct())
     prefixes = scratch.write(_rare_prefixes(sets.join(unsettled, "id"), percent))
     more = scratch.write(_confirmed(_rare_pairs(prefixes, percent), sets, percent))
 
