@@ -151,3 +151,22 @@ def test_repeated_line_counts_once(spark):
 def test_han_characters_above_bmp(spark):
     lines = lines_df(spark, ["中𠀀㐀a\U0002A6DF\U0002A6E0"])
     assert as_dict(han.ideograph_frequencies(lines), "ch", "cnt") == {"中": 1, "𠀀": 1, "㐀": 1, "\U0002A6DF": 1}
+
+
+def test_new_words_of_any_length_have_true_counts(spark):
+    # Made-up text: a six-character word among runs of one to six characters.
+    word = "\u5f00\u653e\u6e90\u4ee3\u7801\u5e93"
+    texts = [word] * 5 + ["\u5929", "\u5929\u5730", "\u5730\u5929\u4eba", "\u5929\u4eba\u5730\u5929"] * 6
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "path string, byte_offset long, line string")
+    terms = spark.createDataFrame([(word[:2], 1, "n")], "term string, freq long, tag string")
+    found = {r["word"]: r["freq"] for r in han.new_word_candidates(lines, Dictionary(terms), 5, 0.0).collect()}
+    assert found[word] == 5
+    assert word[:2] not in found
+    for w, freq in found.items():
+        assert freq == sum(t.startswith(w, i) for t in texts for i in range(len(t)))
+
+
+def test_no_new_words_without_han_text(spark):
+    lines = spark.createDataFrame([("f", 0, "abc"), ("f", 4, None)], "path string, byte_offset long, line string")
+    terms = spark.createDataFrame([], "term string, freq long, tag string")
+    assert han.new_word_candidates(lines, Dictionary(terms)).count() == 0

@@ -10,9 +10,8 @@ The cut is computed as a relational job rather than a per-row library:
 
 1. every position of a Han run yields its candidate substrings, up to the
    longest term of the dictionary;
-2. the candidates are joined with the dictionary (broadcast when its measured
-   size allows, a shuffle join otherwise) and the longest match per position
-   is kept;
+2. the candidates are joined with the dictionary and the longest match per
+   position is kept;
 3. the positions of a run are gathered back (the input is already hash
    partitioned by line, so neither step shuffles again) and folded from left
    to right, skipping what each chosen word covers.
@@ -27,10 +26,6 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import ALL_HAN, HAN_RUN, SEGMENT_RUN, lower_ascii, trim_unicode_space
 
-# Dictionaries up to this size (in bytes of term text) are broadcast.
-BROADCAST_LIMIT_BYTES = 64 << 20
-
-
 
 def dictionary_keys(lexicon: DataFrame) -> DataFrame:
     """Lexicon rows with their key: the term with Unicode white space trimmed."""
@@ -43,23 +38,11 @@ def usable_terms(lexicon: DataFrame) -> DataFrame:
 
 
 class Dictionary:
-    """Usable terms with the statistics the cut needs, measured once."""
+    """Usable terms with the length of the longest one, measured once."""
 
     def __init__(self, lexicon: DataFrame):
         self.terms = usable_terms(lexicon)
-        stats = self.terms.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.length("term")).alias("longest"),
-            F.sum(F.octet_length("term")).alias("bytes"),
-        ).first()
-        self.size = int(stats["n"])
-        self.longest = int(stats["longest"] or 1)
-        self.bytes = int(stats["bytes"] or 0)
-
-    def for_join(self) -> DataFrame:
-        if self.bytes <= BROADCAST_LIMIT_BYTES:
-            return F.broadcast(self.terms)
-        return self.terms
+        self.longest = int(self.terms.agg(F.max(F.length("term"))).first()[0] or 1)
 
 
 def line_runs(lines: DataFrame, keys: Sequence[str] = ("path", "byte_offset")) -> DataFrame:
@@ -125,7 +108,7 @@ def segment_runs(runs: DataFrame, dictionary: Dictionary, keys: Sequence[str] =
     ``array<struct<word, matched>>``; ``matched`` marks dictionary terms."""
     keys = list(keys)
     subs = _candidates(runs, keys, dictionary.longest)
-    terms = dictionary.for_join().select(F.col("term").alias("sub"), F.lit(True).alias("hit"))
+    terms = dictionary.terms.select(F.col("term").alias("sub"), F.lit(True).alias("hit"))
     looked_up = subs.join(terms, "sub", "left")
     # The character is a grouping key rather than an aggregate, which keeps
     # this a hash aggregate (a string aggregate buffer would force a sort).
@@ -144,3 +127,15 @@ def segment_lines(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
     return cut.select("path", "byte_offset", "run_idx", F.posexplode_outer("words").alias("widx", "w")).select(
         "path", "byte_offset", "run_idx", "widx", "w.word", "w.matched"
     )
+
+
+def segment_distinct_runs(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """``(word, n)``: the words of every distinct run, cut once, and how often the run occurs.
+
+    A digest names each run, so no text is repeated for its positions, and the
+    runs are partitioned by it, so the cut shuffles no candidates.
+    """
+    runs = line_runs(lines).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    named = runs.select(F.sha2("run", 256).alias("run_id"), "n", F.lit(0).alias("run_idx"), "run").repartition("run_id")
+    cut = segment_runs(named, dictionary, ("run_id", "n"))
+    return cut.select("n", F.explode_outer("words").alias("w")).select("w.word", "n")

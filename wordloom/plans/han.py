@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import ALL_HAN, HAN_IDEOGRAPH, HAN_RUN
 from wordloom.operators.frequency import count_by_key
-from wordloom.operators.segment import Dictionary, dictionary_keys, line_runs, segment_lines
+from wordloom.operators.segment import Dictionary, dictionary_keys, line_runs, segment_distinct_runs, segment_lines
+from wordloom.session import checkpoint_root
 from wordloom.sources.tables import distinct_lines, read_lexicon, read_line_table, table_path
 
 HAN_TABLE = "han_lines"
@@ -26,7 +29,7 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segmented_frequencies(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
-    return count_by_key(segment_lines(lines, dictionary), "word")
+    return segment_distinct_runs(lines, dictionary).groupBy("word").agg(F.sum("n").alias("cnt"))
 
 
 def segmented_frequencies_per_file(lines: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -81,41 +84,50 @@ def lexicon_problems(lex: DataFrame) -> DataFrame:
     return blank.select("term", "problem", "rows").unionByName(repeated.select("term", "problem", "rows"))
 
 
+def _frequent_sequences(lines: DataFrame, min_count: int) -> DataFrame:
+    """``(g, len, freq, p)``: every Han character sequence that occurs ``min_count`` times or more.
+
+    A sequence can only be frequent if the one without its last character is,
+    so each length is counted among continuations of the length before, until
+    none is left.  ``p`` is the share among all sequences of the same length.
+    """
+    checkpoint_root(lines.sparkSession)
+    han_runs = line_runs(lines).where(F.col("run").rlike("^" + HAN_RUN))
+    runs = han_runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    found: list[DataFrame] = []
+    while not found or not found[-1].isEmpty():
+        size = len(found) + 1
+        places = F.length("run") - (size - 1)
+        long_enough = runs.where(places > 0)
+        total = long_enough.agg(F.sum(F.col("n") * places)).first()[0]
+        grams = long_enough.select("run", "n", F.explode(F.sequence(F.lit(1), places)).alias("at")).select(
+            F.substring("run", F.col("at"), F.lit(size)).alias("g"), "n"
+        )
+        if found:
+            head = found[-1].select(F.col("g").alias("head"))
+            grams = grams.join(head, F.substring("g", 1, size - 1) == F.col("head"), "left_semi")
+        counts = grams.groupBy("g").agg(F.sum("n").alias("freq")).where(F.col("freq") >= min_count)
+        found.append(
+            counts.select("g", F.lit(size).alias("len"), "freq", (F.col("freq") / F.lit(total)).alias("p")).checkpoint()
+        )
+    return reduce(DataFrame.union, found)
+
+
 def new_word_candidates(
-    lines: DataFrame,
-    dictionary: Dictionary,
-    max_len: int = 4,
-    min_count: int = 5,
-    min_cohesion: float = 2.0,
+    lines: DataFrame, dictionary: Dictionary, min_count: int = 5, min_cohesion: float = 2.0
 ) -> DataFrame:
     """Frequent, cohesive Han character sequences missing from the dictionary.
 
-    Every substring of 2 to ``max_len`` characters of a Han run is counted.  A
-    sequence's cohesion is the smallest pointwise mutual information over its
-    binary splits, ``ln(p(w) / (p(left) * p(right)))``, with probabilities
-    taken among sequences of the same length.  Sequences at least
-    ``min_count`` times frequent and at least ``min_cohesion`` cohesive that
-    are not dictionary terms are returned: ``(word, freq, cohesion)``.
+    Sequences of two or more characters of any length are considered, and
+    overlapping occurrences count each.  A sequence's cohesion is the smallest
+    pointwise mutual information over its binary splits,
+    ``ln(p(w) / (p(left) * p(right)))``, with probabilities taken among
+    sequences of the same length.  Sequences at least ``min_count`` times
+    frequent and at least ``min_cohesion`` cohesive that are not dictionary
+    terms are returned: ``(word, freq, cohesion)``.
     """
-    runs = line_runs(lines).where(F.col("run").rlike("^" + HAN_RUN)).select("run")
-    n = F.length("run")
-    grams = runs.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.lit(max_len)),
-                    lambda k: F.transform(
-                        F.when(n >= k, F.sequence(F.lit(0), n - k)).otherwise(F.array().cast("array<int>")),
-                        lambda i: F.substring(F.col("run"), i + 1, k),
-                    ),
-                )
-            )
-        ).alias("g")
-    ).where(F.length("g") > 0)
-    counts = grams.groupBy("g").agg(F.count(F.lit(1)).alias("freq")).withColumn("len", F.length("g"))
-    totals = counts.groupBy("len").agg(F.sum("freq").alias("total"))
-    probs = counts.join(F.broadcast(totals), "len").select("g", "len", "freq", (F.col("freq") / F.col("total")).alias("p"))
-    cands = probs.where((F.col("len") >= 2) & (F.col("freq") >= min_count))
+    probs = _frequent_sequences(lines, min_count)
+    cands = probs.where(F.col("len") >= 2)
     splits = cands.select(
         "g", "freq", "p", F.explode(F.sequence(F.lit(1), F.col("len") - 1)).alias("k")
     ).select("g", "freq", "p", F.substring("g", F.lit(1), F.col("k")).alias("a"),
