@@ -69,6 +69,9 @@ def test_junk_has_a_high_perplexity(spark):
     assert sum(marks[i].kept for i in range(60)) >= 54
     assert not marks[60].kept and marks[61].perplexity is None and not marks[62].kept
     assert quality(table, table.limit(0)).where("perplexity is not null and not kept").count() == 0
+    few = quality(table, table.where("doc_id < 40"), keep=1.0, learn_from=20)
+    assert few.count() == len(marks)
+    assert few.where("kept and perplexity is null").count() == 0
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
