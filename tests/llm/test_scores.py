@@ -62,6 +62,18 @@ def test_toxic_words_are_found_in_held_out_documents(spark):
     assert toxicity(table.limit(0), labels).count() == 0
 
 
+def test_rare_toxic_words_count_beside_common_ones(spark):
+    # Made-up marker words stand for insults; a tenth of the toxic documents has one of its own.
+    def text(i):
+        mark = "" if i % 4 else "snarkweed" if i % 40 == 0 else "grumblefox"
+        return " ".join(f"{prose(1000 * i + k, 12)} {mark}" for k in range(2 if i % 40 == 0 else 6))
+
+    table = spark.createDataFrame([(i, text(i)) for i in range(480)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity(table, labels).collect()}
+    assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(400, 480))
+
+
 def test_junk_has_a_high_perplexity(spark):
     rows = [(i, prose(i, 100), "en") for i in range(60)] + [(60, "%%$ ##|| " * 50, "en"), (61, None, None), (62, "", "de"), (63, prose(7, 90), None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")

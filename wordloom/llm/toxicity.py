@@ -6,20 +6,23 @@ first than with the second.  The bytes that the distinct words of a document
 save this way are added up, and labelled examples turn the sum into a
 probability.
 
-A word is typical of toxic documents if it follows many different words there and
-few elsewhere.  Counting the words before it, not the occurrences, keeps copies
-of one text from making its words look typical.
+A word is typical of toxic documents if it clearly follows more different words
+there than elsewhere, by a likelihood-ratio test.  How common it is does not
+matter otherwise, so rarer languages have their words too.  Counting the words
+before it, not the occurrences, keeps copies of one text from making its words
+look typical.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.decontamination import words_of
@@ -28,11 +31,14 @@ from wordloom.llm.tables import Scratch
 
 #: Begins every window, and both dictionaries know it: zstandard stores a window without any match uncompressed.
 LEAD = b"=== "
-DICTIONARY_BYTES = 4096
-LEVEL = 3
+#: Lower levels miss words in a dictionary that begin like a later one.
+LEVEL = 19
 
-#: A toxic word has at least this part of the contexts of the most telling one, and this many times its share elsewhere.
-LEAST_PART, LEAST_RATIO = 1 / 8, 4
+#: A toxic word has this many times its share elsewhere.
+LEAST_RATIO = 4
+
+#: An ordinary word has so many contexts.
+LEAST_CONTEXTS = 3
 
 #: Savings below this are noise; sums are counted up to ``MOST_SAVED``.
 LEAST_SAVED, MOST_SAVED = 3, 40
@@ -47,7 +53,7 @@ def _window(word: bytes) -> bytes:
 def _dictionary(words: list[tuple[str, int]]) -> bytes:
     """A dictionary with one window for each word, the weightiest words last, where references are cheapest."""
     ordered = sorted(words, key=lambda w: (w[1], w[0]))
-    return b"".join(_window(w.encode()) for w, _ in ordered)[-DICTIONARY_BYTES:] or LEAD * 2
+    return b"".join(_window(w.encode()) for w, _ in ordered) or LEAD * 2
 
 
 class _Savings:
@@ -130,6 +136,18 @@ def _calibration(counts: dict[int, tuple[int, int]]) -> list[float]:
     return np.maximum.accumulate(shares).tolist()
 
 
+def _evidence(toxic: Column, ordinary: Column, all_toxic: int, all_ordinary: int) -> Column:
+    """Log-likelihood ratio (G squared) of a word having different shares of the toxic and of the ordinary contexts."""
+
+    def weight(n: Column) -> Column:
+        return F.coalesce(n * F.ln(n), F.lit(0.0))
+
+    inside, outside = toxic + ordinary, all_toxic + all_ordinary - toxic - ordinary
+    cells = weight(toxic) + weight(ordinary) + weight(all_toxic - toxic) + weight(all_ordinary - ordinary)
+    margins = weight(inside) + weight(outside) + weight(F.lit(all_toxic)) + weight(F.lit(all_ordinary))
+    return 2 * (cells - margins + weight(F.lit(all_toxic + all_ordinary)))
+
+
 def toxicity(documents: DataFrame, labels: DataFrame, examples: int = 10_000) -> DataFrame:
     """``(doc_id, score)`` for every row of ``documents (doc_id bigint, text string)``.
 
@@ -161,15 +179,14 @@ def toxicity(documents: DataFrame, labels: DataFrame, examples: int = 10_000) ->
             F.sum((F.col("toxic") == 1).cast("long")).alias("toxic"), F.sum((F.col("toxic") == 0).cast("long")).alias("ordinary")
         )
     )
-    all_toxic, all_ordinary = (x or 0 for x in contexts.agg(F.sum("toxic"), F.sum("ordinary")).first())
-    telling = contexts.where("toxic >= 3").where(
-        F.col("toxic") * all_ordinary >= LEAST_RATIO * (F.col("ordinary") + 1) * all_toxic
-    )
-    # A dictionary has room for a few hundred words; the most telling ones fill it.
-    toxic_words = [tuple(r) for r in telling.select("word", "toxic").orderBy(F.desc("toxic"), "word").limit(1000).collect()]
-    toxic_words = [w for w in toxic_words if w[1] >= LEAST_PART * toxic_words[0][1]]
-    usual = contexts.where("ordinary > 0").orderBy(F.xxhash64("word"), "word").limit(20_000)
-    usual_words = [(r["word"], r["ordinary"]) for r in usual.collect()]
+    all_toxic, all_ordinary, kinds = (x or 0 for x in contexts.agg(F.sum("toxic"), F.sum("ordinary"), F.count(F.lit(1))).first())
+    # Chance alone gives less than one of ``kinds`` words this much evidence.
+    clear = _evidence(F.col("toxic"), F.col("ordinary"), all_toxic, all_ordinary) >= 2 * math.log(max(kinds, 1))
+    often = F.col("toxic") * all_ordinary >= LEAST_RATIO * (F.col("ordinary") + 1) * all_toxic
+    marked = contexts.withColumn("telling", clear & often)
+    toxic_words = [tuple(r) for r in marked.where("telling").select("word", "toxic").collect()]
+    usual = marked.where(~F.col("telling") & (F.col("ordinary") >= LEAST_CONTEXTS))
+    usual_words = [tuple(r) for r in usual.select("word", "ordinary").collect()]
 
     dictionaries = [_dictionary(toxic_words or usual_words), _dictionary(usual_words)]
     score = _scorer(*dictionaries)
