@@ -74,6 +74,13 @@ def test_rare_toxic_words_count_beside_common_ones(spark):
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(400, 480))
 
 
+def test_toxicity_is_a_share_of_all_labels_not_of_the_sample(spark):
+    table = spark.createDataFrame([(i, prose(i, 30)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity(table, labels, examples=40).collect()]
+    assert np.mean(scores) == pytest.approx(0.1, abs=0.02)
+
+
 def test_junk_has_a_high_perplexity(spark):
     rows = [(i, prose(i, 100), "en") for i in range(60)] + [(60, "%%$ ##|| " * 50, "en"), (61, None, None), (62, "", "de"), (63, prose(7, 90), None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")

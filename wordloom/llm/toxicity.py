@@ -117,7 +117,7 @@ def _scorer(toxic: bytes, ordinary: bytes):
     return run
 
 
-def _calibration(counts: dict[int, tuple[int, int]]) -> list[float]:
+def _calibration(counts: dict[int, tuple[float, float]]) -> list[float]:
     """Share of toxic examples for each number of saved bytes, never falling, from ``(toxic, all)`` counts.
 
     Neighbouring numbers are pooled until the shares rise.  Each pool is smoothed
@@ -136,6 +136,15 @@ def _calibration(counts: dict[int, tuple[int, int]]) -> list[float]:
     return np.maximum.accumulate(shares).tolist()
 
 
+def _weights(sampled: dict[int, int], labelled: dict[int, int]) -> dict[int, float]:
+    """How many examples one of each kind stands for, so that the kinds have their shares of all labels.
+
+    The weights of all sampled examples add up to their number.
+    """
+    part = sum(sampled.values()) / max(sum(labelled.values()), 1)
+    return {kind: part * labelled[kind] / n for kind, n in sampled.items()}
+
+
 def _evidence(toxic: Column, ordinary: Column, all_toxic: int, all_ordinary: int) -> Column:
     """Log-likelihood ratio (G squared) of a word having different shares of the toxic and of the ordinary contexts."""
 
@@ -153,8 +162,8 @@ def toxicity(documents: DataFrame, labels: DataFrame, examples: int = 10_000) ->
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0, null is ignored).  At most
     ``examples`` labelled documents of each kind, picked by a hash of their id,
-    make the dictionaries and the calibration; all documents are scored in
-    full.  ``score`` is the probability of being toxic.  Null and empty texts,
+    make the dictionaries and the calibration, where each kind has the weight of
+    all its labels; all documents are scored in full.  ``score`` is the probability of being toxic.  Null and empty texts,
     and all texts if one kind has no example, get the share of toxic documents
     among examples without a telling word.  Other columns are ignored.
     """
@@ -164,6 +173,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, examples: int = 10_000) ->
     kinds = [labels.where(F.col("toxic") == t).select("doc_id", "toxic").orderBy(order, "doc_id").limit(examples) for t in (0, 1)]
     picked = scratch.write(kinds[0].union(kinds[1]))
     sample = scratch.write(documents.join(picked, "doc_id"))
+    sampled, labelled = (
+        {r["toxic"]: r["count"] for r in x.where("toxic in (0, 1)").groupBy("toxic").count().collect()} for x in (picked, labels)
+    )
+    weights = _weights(sampled, labelled)
 
     # Four fifths of the examples choose the words; all of them calibrate the score.
     words = F.concat(F.array(F.lit("")), words_of(F.col("text")))
@@ -192,7 +205,9 @@ def toxicity(documents: DataFrame, labels: DataFrame, examples: int = 10_000) ->
     score = _scorer(*dictionaries)
     schema = "doc_id bigint, saved bigint"
     seen = sample.select("doc_id", "text").mapInArrow(score, schema).join(picked, "doc_id").groupBy("saved")
-    counts = {r["saved"]: (r["t"], r["n"]) for r in seen.agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
+    found = seen.agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).collect()
+    toxic, ordinary = weights.get(1, 0.0), weights.get(0, 0.0)
+    counts = {r["saved"]: (r["t"] * toxic, r["t"] * toxic + (r["n"] - r["t"]) * ordinary) for r in found}
     shares = F.array(*[F.lit(float(p)) for p in _calibration(counts)])
     scratch.clear()
     return documents.mapInArrow(score, schema).select("doc_id", F.element_at(shares, F.col("saved").cast("int") + 1).alias("score"))
