@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from wordloom.llm import attention_lm
 from wordloom.llm.attention_lm import log_probabilities, unigram_scores
 from wordloom.llm.permutation_index import nearest_neighbours
 from wordloom.llm.quality import quality
@@ -93,6 +96,26 @@ def test_junk_has_a_high_perplexity(spark):
     assert few.where("kept and perplexity is null").count() == 0
 
 
+def test_every_subword_trains_the_language_model(monkeypatch):
+    monkeypatch.setattr(attention_lm, "STEPS", 2)
+    monkeypatch.setattr(attention_lm, "WINDOWS", 4)
+    monkeypatch.setattr(attention_lm, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    followed = Counter()
+
+    def gradient(p, x, y):
+        followed.update(y.ravel().tolist())
+        return np.zeros(size, np.float32)
+
+    monkeypatch.setattr(attention_lm, "_gradient", gradient)
+    size = sum(a * b for a, b in attention_lm.SHAPES.values())
+    ids = np.arange(attention_lm.START, dtype="<u4")
+    texts = [ids[:3], *[np.repeat(i, 40) for i in ids[3:300]], ids[300:305], ids[305:]]
+    batch = pa.RecordBatch.from_arrays([pa.array([t.tobytes() for t in texts], pa.binary())], ["tokens"])
+    for turn in range(attention_lm.ROUNDS):
+        list(attention_lm._train(ids.astype(np.int64), np.zeros(size, np.float32), turn)(iter([batch])))
+    assert all(followed[i] >= (40 if 3 <= i < 300 else 1) for i in ids.tolist())
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_language_model_learns_and_counts_are_exact(spark, odd_documents):
     held_out = F.col("doc_id") % 7 == 2

@@ -6,8 +6,8 @@ that follow the same frequent subwords.  Within a class, a subword has its share
 of the corpus.  The product is a probability over all subwords.
 
 Training is data-parallel: every task improves the weights on windows of its own
-documents, and the weights are averaged in Spark after each round.  What is
-learned from therefore grows with the corpus.  Scoring moves a window over the
+documents, and the weights are averaged in Spark after each round.  Their number
+is fixed, but every subword of the corpus trains them.  Scoring moves a window over the
 text so that each subword is scored once, with ``LEAD`` or more subwords before it.
 """
 
@@ -32,7 +32,7 @@ CLASSES = FREQUENT + SHARED + 1  # and the start of a text
 START = CLASSES - 1
 WIDTH = 32
 
-#: Training: rounds of averaging, steps of a task in each round, and windows in a step.
+#: Training: rounds of averaging, least steps of a task in each round, and windows in a step.
 ROUNDS, STEPS, WINDOWS = 3, 250, 64
 
 #: Subwords scored at once, which bounds a task's memory.
@@ -76,11 +76,12 @@ def _flat(a: np.ndarray) -> np.ndarray:
 
 
 def _gradient(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Gradient of the mean cross-entropy over all places."""
+    """Gradient of the mean cross-entropy over all places but those where ``START`` follows, which only fills up."""
     probability, h, seen, ask, key, value, e = _forward(p, x)
     d = probability
     np.put_along_axis(d, y[..., None], np.take_along_axis(d, y[..., None], 2) - 1, 2)
-    d /= y.size
+    real = (y != START).astype(np.float32)
+    d *= (real / real.sum())[..., None]
     g = {"out": _flat(h).T @ _flat(d), "bias": _flat(d).sum(0)}
     dh = d @ p["out"].T
     de, mixed = dh[..., :WIDTH].copy(), dh[..., WIDTH:]
@@ -97,32 +98,52 @@ def _gradient(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndar
     return np.concatenate([g[k].ravel() for k in SHAPES]).astype(np.float32)
 
 
+def _windows(classes: np.ndarray) -> np.ndarray:
+    """Rows of ``WINDOW + 1`` classes in which each one of a text follows others once; the last row is filled up."""
+    n = -(-(LEAD + len(classes)) // WINDOW)
+    text = np.full(n * WINDOW + 1, START, np.int16)
+    text[LEAD + 1 : LEAD + 1 + len(classes)] = classes
+    return text[np.arange(n)[:, None] * WINDOW + np.arange(WINDOW + 1)]
+
+
 def _train(classes_of: np.ndarray, weights: np.ndarray, turn: int):
-    """Improves the weights on windows of a task's documents; returns them by index, with the number of windows."""
+    """Improves the weights on windows of a task's documents, and returns them by index.
+
+    The rounds take turns with the windows, so together they use each one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([turn, TaskContext.get().partitionId()])
-        w, m, v, step = weights.copy(), np.zeros_like(weights), np.zeros_like(weights), 0
-        pool = np.zeros((0, WINDOW + 1), np.int64)
+        state = weights, np.zeros_like(weights), np.zeros_like(weights), weights, 0
+        pool, waiting, seen = [], 0, 0
         for batch in batches:
             for tokens in batch["tokens"]:
-                text = np.concatenate([np.full(LEAD, START), classes_of[np.frombuffer(tokens.as_buffer(), "<u4")]])
-                if step < STEPS and len(text) > WINDOW:
-                    at = random.integers(0, len(text) - WINDOW, 1 + len(text) // (4 * WINDOW))
-                    pool = np.concatenate([pool, text[at[:, None] + np.arange(WINDOW + 1)]])
-                while step < STEPS and len(pool) >= 8 * WINDOWS:
-                    pool, used = pool[WINDOWS:], pool[:WINDOWS]
-                    w, m, v, step = _step(w, m, v, step, used)
-        while step < STEPS and len(pool):  # few documents: their windows are used again
-            w, m, v, step = _step(w, m, v, step, pool[random.integers(0, len(pool), WINDOWS)])
-        if step:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(w))), pa.array(w.astype(np.float64))], ["at", "weight"])
-
-    def _step(w, m, v, step, used):
-        g = _gradient(_unpack(w), used[:, :-1], used[:, 1:])
-        m, v, step = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g, step + 1
-        rate = 0.02 * (1 - step / (STEPS + 1)) / (1 + turn)
-        return w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8), m, v, step
+                windows = _windows(classes_of[np.frombuffer(tokens.as_buffer(), "<u4")])
+                pool.append(windows[(turn - seen) % ROUNDS :: ROUNDS])
+                seen += len(windows)
+                waiting += len(pool[-1])
+                if waiting >= STEPS * WINDOWS:
+                    state = _steps(state, random.permutation(np.concatenate(pool)))
+                    pool, waiting = [], 0
+        if waiting:
+            rest = random.permutation(np.concatenate(pool))
+            state = _steps(state, rest)
+            while state[-1] < STEPS:  # few documents: their windows are used again
+                state = _steps(state, rest[random.integers(0, len(rest), WINDOWS)])
+        if state[-1]:
+            mean = state[3]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(mean))), pa.array(mean.astype(np.float64))], ["at", "weight"])
+
+    def _steps(state, windows):
+        w, m, v, mean, step = state
+        for at in range(0, len(windows), WINDOWS):
+            used = windows[at : at + WINDOWS].astype(np.int64)
+            g = _gradient(_unpack(w), used[:, :-1], used[:, 1:])
+            m, v, step = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g, step + 1
+            rate = 0.02 / (1 + turn) / (1 + step / 25) ** 0.5
+            w = w - rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+            mean = mean + (w - mean) * max(1 / step, 0.02)  # the last steps, without their noise
+        return w, m, v, mean, step
 
     return run
 
