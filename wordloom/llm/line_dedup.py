@@ -23,7 +23,8 @@ from wordloom.llm.hashing import BASE, mix, text_bytes
 from wordloom.llm.linking import link_similar_sets
 from wordloom.llm.tables import Scratch
 
-WIDTH, BANDS, ROWS = 9, 10, 4
+#: One changed character breaks ``WIDTH`` runs, so short runs are needed to link short lines.
+WIDTH, BANDS, ROWS = 5, 10, 4
 
 #: Odd multipliers, one per minhash.
 MULTIPLIERS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
