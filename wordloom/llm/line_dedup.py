@@ -54,7 +54,7 @@ class _Lines:
         self._begins = begins
         values = mix(chars + np.uint64(1))
         self._runs = np.zeros(len(values), np.uint64)
-        for i in range(WIDTH):
+        for i in range(min(WIDTH, len(values))):
             self._runs[: len(values) - i] += values[i:] * np.uint64(pow(int(BASE), i + 1, 1 << 64))
         self._runs = mix(self._runs)
         # The id adds up all characters by their place in the line; the runs alone would not see short lines.
@@ -178,8 +178,12 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     return result
 
 
-def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """``documents`` with only the first of repeated lines in ``text``; rows and other columns stay as they are."""
+def drop_repeated_lines(documents: DataFrame, percent: int = 80, keep_emptied: bool = True) -> DataFrame:
+    """``documents`` with only the first of repeated lines in ``text``; other columns stay as they are.
+
+    Rows stay too, unless ``keep_emptied`` is false: then those that lose their
+    last line with text are dropped.  Texts that were blank before always stay.
+    """
     gone = (
         repeated_lines(documents, percent)
         .where("not kept")
@@ -187,6 +191,9 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
     )
     rest = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(gone, i)), '\\n')")
-    return documents.join(gone, documents["doc_id"] == gone["of"], "left").select(
+    left = documents.join(gone, documents["doc_id"] == gone["of"], "left")
+    if not keep_emptied:
+        left = left.where(F.col("gone").isNull() | rest.rlike(r"[^\x09-\x0D\x20]"))
+    return left.select(
         *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else documents[c] for c in documents.columns]
     )
