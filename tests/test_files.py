@@ -183,3 +183,17 @@ def test_latest_counts_upsert_is_idempotent(spark):
     for run in ("r1", "r2", "r3", "r2"):
         table = upsert_latest(table, runs.where(F.col("run") == run))
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, latest_counts(runs).collect()))
+
+
+def test_sort_job_spreads_a_large_result_over_ordered_files(spark, workdir):
+    source, out = _line_table(spark, workdir, [f"w{i}\t{i * 37 % 500}" for i in range(500)]), os.path.join(workdir, "spread")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "false")
+        jobs.word_sort(spark, source, out, many_files=True)
+    finally:
+        spark.conf.set(name, before)
+    parts = sorted(n for n in os.listdir(out) if n.startswith("part-"))
+    counts = [int(x.split("\t")[1]) for n in parts for x in open(os.path.join(out, n), encoding="utf-8")]
+    assert len(parts) > 1 and counts == list(range(500))

@@ -29,6 +29,7 @@ from wordloom.session import job_session
 from wordloom.sources.sinks import (
     replace_rows_of_files,
     write_bucketed,
+    write_ordered,
     write_quarantine,
     write_sharded,
     write_single_ordered,
@@ -89,11 +90,12 @@ def sorted_word_count(spark, source, output, **_):
     write_single_ordered(counts, output, ["cnt", "word"], COUNT_FIELDS)
 
 
-def word_sort(spark, source, output, **_):
-    """Saved counts in ascending count order in one file; bad lines quarantined."""
+def word_sort(spark, source, output, many_files: bool = False, **_):
+    """Saved counts in ascending count order, in one file or over many; bad lines quarantined."""
+    write = write_ordered if many_files else write_single_ordered
     lines = _lines(spark, source)
     bad = saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count")
-    write_single_ordered(saved_counts.saved_pairs(lines), output, ["cnt", "word"], COUNT_FIELDS)
+    write(saved_counts.saved_pairs(lines), output, ["cnt", "word"], COUNT_FIELDS)
     write_quarantine(bad, _quarantine_path(output))
 
 
@@ -166,9 +168,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--lexicon", help="segmentation dictionary table (word_count_segmented)")
     parser.add_argument("--threshold", type=int, default=5, help="short-word length (word_count_by_length)")
+    parser.add_argument("--many-files", action="store_true", help="spread a large sorted result over part files (word_sort)")
     args = parser.parse_args(argv)
     spark = job_session(f"wordloom-{args.job}")
-    JOBS[args.job](spark, args.input, args.output, lexicon=args.lexicon, threshold=args.threshold)
+    JOBS[args.job](spark, args.input, args.output, lexicon=args.lexicon, threshold=args.threshold, many_files=args.many_files)
 
 
 if __name__ == "__main__":

@@ -65,6 +65,11 @@ def write_single_ordered(rows: DataFrame, path: str, order: Sequence[Column | st
     )
 
 
+def write_ordered(rows: DataFrame, path: str, order: Sequence[Column | str], fields: Sequence[str]) -> None:
+    """Writes all rows in ``order`` over part files read in name order, each sorted and written by its own task."""
+    write_tsv(rows.orderBy(*order), path, fields)
+
+
 def write_quarantine(bad: DataFrame, path: str) -> None:
     """Writes rejected lines (with their ``path``, ``byte_offset`` and reason)
     to a new parquet table; fails if ``path`` exists."""
