@@ -6,13 +6,28 @@ document, page or piece, from which texts and files can be traced.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import attention_lm, decontamination, line_dedup, near_dedup, packing, permutation_index, quality, toxicity, url_model, warc
+from wordloom.llm import (
+    attention_lm,
+    decontamination,
+    line_dedup,
+    near_dedup,
+    packing,
+    permutation_index,
+    quality,
+    source_mix,
+    toxicity,
+    url_model,
+    vector_codes,
+    warc,
+)
+from wordloom.llm.tables import Scratch
 from wordloom.sources.tables import table_path
 
 #: Hosts and paths that are allowed or blocked; the longest fitting rule decides.
@@ -97,3 +112,28 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(scores, "doc_id")
         .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
     )
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector in four bytes, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    codes, books = vector_codes.compress_vectors(vectors, keep=["vec_id", "label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    # Written, so that the planner knows its size.
+    labels = Scratch(spark, "label-errors").write(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return codes.join(labels, codes["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times all documents takes from each of them."""
+    mix = source_mix.mix_sources(_table(spark, tables_dir, "documents"))
+    taken = mix.pieces.groupBy("source_no", "begin").agg(F.sum("length").alias("taken"))
+    # Texts without words begin where another one does, and take nothing.
+    begin = F.when(F.col("size") > 0, F.col("begin"))
+    return (
+        mix.documents.withColumn("begin", begin)
+        .join(taken, ["source_no", "begin"], "left")
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    )
