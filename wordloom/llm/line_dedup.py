@@ -2,7 +2,7 @@
 
 A line is the set of its runs of ``WIDTH`` characters.  Its MinHash signature is
 cut into ``BANDS`` bands of ``ROWS`` minhashes, and lines that agree in one band
-are candidates: lines of similarity 0.8 do with probability 0.995, and those of
+are candidates: lines of similarity 0.8 do with probability 0.996, and those of
 0.9 almost surely.  Candidates are confirmed on their full sets (see
 ``linking``), a distributed union-find joins them to components, and the first
 line of each component stays.
@@ -23,8 +23,9 @@ from wordloom.llm.hashing import BASE, mix, text_bytes
 from wordloom.llm.linking import link_similar_sets
 from wordloom.llm.tables import Scratch
 
-#: One changed character breaks ``WIDTH`` runs, so short runs are needed to link short lines.
-WIDTH, BANDS, ROWS = 5, 10, 4
+#: One changed character breaks ``WIDTH`` runs, so short runs are needed to link short lines.  Long lines share many
+#: short runs by chance, so a band takes many minhashes to tell them apart.
+WIDTH, BANDS, ROWS = 5, 18, 6
 
 #: Odd multipliers, one per minhash.
 MULTIPLIERS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -70,25 +71,28 @@ class _Lines:
             keyed = mix(values[inside + at] + at.astype(np.uint64) * BASE)
             self.id[full] = mix(np.add.reduceat(keyed, starts) + self.size[full].astype(np.uint64))
 
-    def runs(self, line: int) -> np.ndarray:
-        """Hashes of the distinct runs of a line; one that is shorter than a run has only its id."""
-        n = self.size[line] - WIDTH + 1
-        return np.unique(self._runs[self._begins[line] : self._begins[line] + n]) if n > 0 else self.id[line : line + 1]
-
-    def bands(self, lines: np.ndarray) -> np.ndarray:
-        """One row of band keys for each of the given lines, which must not be blank."""
+    def runs(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the runs of the given lines, and where each line's begin; a line shorter than a run has only its id."""
         n = np.maximum(self.size[lines] - WIDTH + 1, 1)
         starts = np.cumsum(n) - n
         at = np.arange(n.sum()) + np.repeat(self._begins[lines] - starts, n)
         runs = self._runs[np.minimum(at, len(self._runs) - 1)]
         short = self.size[lines] < WIDTH
         runs[starts[short]] = self.id[lines[short]]
+        return runs, starts
+
+    def bands(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row of band keys for each of the given lines, which must not be blank, and their numbers of distinct runs."""
+        runs, starts = self.runs(lines)
         runs = (runs >> np.uint64(32)).astype(np.uint32)
+        placed = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), np.diff(np.append(starts, len(runs)))) | runs
+        placed.sort()
+        distinct = np.add.reduceat(np.append(True, placed[1:] != placed[:-1]), starts, dtype=np.int32)
         keys = np.zeros((len(lines), BANDS), np.uint64)
         for i, a in enumerate(MULTIPLIERS):
             least = np.minimum.reduceat(runs * a, starts)
             keys[:, i % BANDS] = mix(keys[:, i % BANDS] * BASE + least + np.uint64(i % BANDS))
-        return keys
+        return keys, distinct
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -109,28 +113,67 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first.sort()
             has = np.zeros(len(lines.id), np.int64)
             has[first] = BANDS
-            keys = lines.bands(first).view(np.int64).ravel() if len(first) else np.zeros(0, np.int64)
+            keys, sizes = lines.bands(first) if len(first) else (np.zeros(0, np.uint64), 0)
+            n = np.zeros(len(lines.id), np.int32)
+            n[first] = sizes
             offsets = np.concatenate([[0], np.cumsum(has)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(lines.text)),
                     pa.array(lines.number.astype(np.int32)),
                     pa.array(lines.id.view(np.int64), mask=lines.blank),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys)),
+                    pa.array(n),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64).ravel())),
                 ],
-                ["doc_id", "line_no", "id", "keys"],
+                ["doc_id", "line_no", "id", "n", "keys"],
             )
 
 
 def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The id and text of the lines whose numbers are in ``wanted``."""
     for whole in batches:
         for batch in _slices(whole):
             lines = _Lines(batch["text"])
             first = np.searchsorted(lines.text, np.arange(batch.num_rows))
-            wanted = [first[i] + n for i, numbers in enumerate(batch["wanted"].to_pylist()) for n in numbers]
-            sets = [lines.runs(i).view(np.int64) for i in wanted]
-            ids = lines.id[np.array(wanted, np.int64)].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            ids, texts = [], []
+            for i, (text, numbers) in enumerate(zip(batch["text"].to_pylist(), batch["wanted"].to_pylist(), strict=True)):
+                parts = text.split("\n")
+                ids += [first[i] + n for n in numbers]
+                texts += [parts[n] for n in numbers]
+            found = pa.array(lines.id[np.array(ids, np.int64)].view(np.int64))
+            yield pa.RecordBatch.from_arrays([found, pa.array(texts, pa.string())], ["id", "shingles"])
+
+
+def _distinct_runs(texts: pa.Array) -> pa.Array:
+    """The distinct runs of each text, which must be a single line and not blank."""
+    lines = _Lines(texts)
+    runs, starts = lines.runs(np.arange(len(texts)))
+    text = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, len(runs))))
+    order = np.lexsort((runs, text))
+    runs, text = runs[order], text[order]
+    new = np.append(True, (runs[1:] != runs[:-1]) | (text[1:] != text[:-1]))
+    ends = np.searchsorted(text[new], np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(runs[new].view(np.int64)))
+
+
+def _expand(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Replaces the text of lines in ``columns`` by their runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            at = 0
+            sizes = np.sum([np.diff(text_bytes(whole[c])[1]) for c in columns], axis=0)
+            ends = np.cumsum(sizes)
+            while at < whole.num_rows:
+                done = ends[at - 1] if at else 0
+                end = max(at + 1, int(np.searchsorted(ends, done + TEXT_AT_ONCE, side="right")))
+                batch = whole.slice(at, end - at)
+                values = [_distinct_runs(batch[c]) if c in columns else batch[c] for c in batch.schema.names]
+                yield pa.RecordBatch.from_arrays(values, batch.schema.names)
+                at = end
+
+    types = [f"{f.name} {'array<bigint>' if f.name in columns else f.dataType.simpleString()}" for f in rows.schema]
+    return rows.mapInArrow(run, ", ".join(types))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -145,14 +188,14 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "lines")
     documents = documents.select("doc_id", "text")
-    lines = scratch.write(documents.mapInArrow(_sign, "doc_id bigint, line_no int, id bigint, keys array<bigint>"))
+    lines = scratch.write(documents.mapInArrow(_sign, "doc_id bigint, line_no int, id bigint, n int, keys array<bigint>"))
 
     def load_sets(ids: DataFrame) -> DataFrame:
         where = lines.where(F.size("keys") > 0).join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
         numbers = lines.where(F.size("keys") > 0).join(where, ["id", "doc_id"]).groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-        return documents.join(scratch.write(numbers), "doc_id").select("text", "wanted").mapInArrow(_load, "id bigint, shingles array<bigint>")
+        return documents.join(scratch.write(numbers), "doc_id").select("text", "wanted").mapInArrow(_load, "id bigint, shingles string")
 
-    linked = link_similar_sets(lines.where(F.size("keys") > 0).select("id", "keys"), load_sets, percent, scratch)
+    linked = link_similar_sets(lines.where(F.size("keys") > 0).select("id", "n", "keys"), load_sets, percent, scratch, _expand)
     placed = scratch.write(
         lines.where("id is not null")
         .select("doc_id", "line_no", "id")

@@ -1,6 +1,6 @@
 """Exact links between similar sets, from the keys of a locality-sensitive hash.
 
-Sets that share a key are candidates.  A group of near copies may hold a large
+Sets of similar size that share a key are candidates.  A group of near copies may hold a large
 part of all rows, so pairs are never listed within a group.  Two steps find
 every link that matters for the connected components:
 
@@ -18,6 +18,7 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,14 +27,20 @@ from wordloom.llm.tables import Scratch
 from wordloom.operators.graph import connected_components
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+#: Sizes of sets may be this much farther apart than the similarity allows, as they are not counted exactly.
+SIZE_SLACK = 1.02
+
+#: Turns the named columns of a table, as they come with the sets, into arrays of shingles.
+Expand = Callable[[DataFrame, list[str]], DataFrame]
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, expand: Expand) -> DataFrame:
     """The pairs ``(u, v)`` whose full sets have a Jaccard similarity of ``percent`` or more."""
     a = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
     b = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     return (
-        pairs.join(a, "u")
-        .join(b, "v")
+        expand(pairs.join(a, "u").join(b, "v"), ["a", "b"])
         .where(F.least(F.size("a"), F.size("b")) * 100 >= F.greatest(F.size("a"), F.size("b")) * percent)
         .withColumn("common", common)
         .where(F.col("common") * (100 + percent) >= (F.size("a") + F.size("b")) * percent)
@@ -74,26 +81,39 @@ def _rare_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def link_similar_sets(
-    keyed: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int, scratch: Scratch
+    keyed: DataFrame,
+    load_sets: Callable[[DataFrame], DataFrame],
+    percent: int,
+    scratch: Scratch,
+    expand: Expand = lambda rows, columns: rows,
 ) -> DataFrame:
     """``(id, component)`` of every set that is linked with another one.
 
-    ``keyed`` has a row for each distinct set, possibly several times: ``id bigint`` and ``keys
-    array<bigint>``.  ``load_sets`` gets a table of ids and returns ``(id,
-    shingles array<bigint>)`` for them.  ``component`` is the smallest id that
+    ``keyed`` has a row for each distinct set, possibly several times: ``id bigint``, ``keys
+    array<bigint>`` and ``n``, the size of the set, which may be off by a hundredth.  ``load_sets`` gets a table of ids and returns ``(id,
+    shingles array<bigint>)`` for them.  It may return something smaller in place
+    of the shingles, from which ``expand`` makes them when they are compared, so
+    that they are never written or shuffled.  ``component`` is the smallest id that
     can be reached over links.  Sets that share no key with another have no row.
     """
-    rows = keyed.select("id", F.explode("keys").alias("key"))
-    shared = scratch.write(
-        rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    rows = keyed.select("id", "n", F.explode("keys").alias("key"))
+    shared = scratch.write(rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key"))
+    # Similar sets have similar sizes, so these lie in the same or in neighbouring steps of a geometric scale.
+    step = F.floor(F.log("n") / log(SIZE_SLACK * 100 / percent))
+    sized = scratch.write(
+        rows.join(shared, "key")
+        .select("id", "key", F.explode(F.array(step, step + 1)).alias("step"))
+        .select("id", F.xxhash64("key", "step").alias("key"))
+        .distinct()
     )
-    groups = scratch.write(rows.join(shared, "key").select("key", "id", "first").distinct())
+    firsts = sized.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    groups = scratch.write(sized.join(firsts, "key").select("key", "id", "first"))
     # Written first, so that the planner knows their size and need not shuffle texts for a short list of ids.
     ids = scratch.write(groups.select("id").distinct())
     sets = scratch.write(load_sets(ids))
 
     stars = scratch.write(groups.where("id <> first").select(F.col("first").alias("u"), F.col("id").alias("v")).distinct())
-    links = scratch.write(_confirmed(stars, sets, percent))
+    links = scratch.write(_confirmed(stars, sets, percent, expand))
     nodes = ids.withColumnRenamed("id", "node")
     found = scratch.write(connected_components(nodes, links).withColumnRenamed("node", "id"))
 
@@ -101,8 +121,8 @@ def link_similar_sets(
     placed = groups.where("id <> first").join(found, "id")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     unsettled = scratch.write(placed.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct())
-    prefixes = scratch.write(_rare_prefixes(sets.join(unsettled, "id"), percent))
-    more = scratch.write(_confirmed(_rare_pairs(prefixes, percent), sets, percent))
+    prefixes = scratch.write(_rare_prefixes(expand(sets.join(unsettled, "id"), ["shingles"]), percent))
+    more = scratch.write(_confirmed(_rare_pairs(prefixes, percent), sets, percent, expand))
 
     bridges = (
         more.join(found.select(F.col("id").alias("u"), F.col("component").alias("cu")), "u")

@@ -121,7 +121,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     keyed = signed.join(classes, (signed["doc_id"] == classes["id"]) & (signed["print_a"] == classes["print_a"]))
     linked = link_similar_sets(
-        keyed.select("id", F.expr(TABLE_KEYS).alias("keys")), _load_sets(documents, width), percent, scratch
+        keyed.select("id", F.col("n_shingles").alias("n"), F.expr(TABLE_KEYS).alias("keys")), _load_sets(documents, width), percent, scratch
     )
     placed = scratch.write(
         classes.join(linked, "id", "left").select(*prints, F.coalesce("component", "id").alias("component"))
