@@ -2,10 +2,8 @@
 
 The snapshot lists every entry with its ``entry_id`` and the ``parent_id`` of
 its directory.  Rolling totals up the tree uses the parent links, whose depth
-is not known in advance, so ancestors are found by pointer doubling: each
-round joins the ancestor pairs found so far with themselves, doubling the
-reach, until a round adds nothing (about log2 of the depth rounds).  All
-rollups are done on per-directory aggregates, never per file.
+is not known in advance, so it is done by pointer jumping on per-directory
+aggregates, never per file (see :func:`subtree_totals`).
 """
 
 from __future__ import annotations
@@ -49,50 +47,61 @@ def small_file_dirs(entries: DataFrame, limit: int = SMALL_FILE_BYTES) -> DataFr
     return per_dir.join(dirs, "parent_id").select("path", "files", "small_files", "small_bytes")
 
 
-def ancestor_pairs(entries: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(dir_id, ancestor_id)`` for every directory and each directory above it,
-    itself included; a parent missing from the snapshot ends the walk."""
+def subtree_totals(entries: DataFrame) -> DataFrame:
+    """``(entry_id, parent_id, path, files, bytes, raw_bytes, last_modified)`` of everything in and below each directory.
+
+    Each directory begins with its own entries and a pointer to its parent.  In
+    every round it takes over the totals of those that point to it, and then
+    points to where its own target points.  After ``k`` rounds the totals cover
+    ``2**k`` levels, so the rounds grow with the logarithm of the depth, and there
+    is one row for each directory throughout.  ``last_modified`` includes the
+    directory itself.  A parent that is missing from the snapshot ends the walk.
+    """
     checkpoint_root(entries.sparkSession)
-    dirs = entries.where(F.col("is_dir")).select("entry_id", "parent_id")
-    ids = dirs.select(F.col("entry_id").alias("parent_id"))
-    step = dirs.join(ids, "parent_id", "left_semi").select(
-        F.col("entry_id").alias("d"), F.col("parent_id").alias("a")
+    totals = ("files", "bytes", "raw_bytes")
+    is_file = ~F.col("is_dir")
+    direct = entries.groupBy(F.col("parent_id").alias("of")).agg(
+        F.count(F.when(is_file, 1)).alias("files"),
+        F.sum(F.when(is_file, F.col("size"))).alias("bytes"),
+        F.sum(F.when(is_file, F.col("size") * F.col("replication"))).alias("raw_bytes"),
+        F.max(F.when(is_file, F.col("modified"))).alias("latest"),
+    )
+    dirs = entries.where("is_dir").select("entry_id", "parent_id", "path", "modified")
+    reached = (
+        dirs.join(direct, F.col("entry_id") == F.col("of"), "left")
+        .join(dirs.select(F.col("entry_id").alias("up")), F.col("parent_id") == F.col("up"), "left")
+        .select("entry_id", "up", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in totals], F.greatest("modified", "latest").alias("latest"))
+        .checkpoint()
     )
-    pairs = step.checkpoint()
-    count = pairs.count()
-    for _ in range(max_rounds):
-        longer = pairs.alias("x").join(pairs.alias("y"), F.col("x.a") == F.col("y.d")).select(
-            F.col("x.d").alias("d"), F.col("y.a").alias("a")
+    while not reached.where("up is not null").isEmpty():
+        below = reached.where("up is not null").groupBy(F.col("up").alias("of")).agg(
+            *[F.sum(c).alias(f"_{c}") for c in totals], F.max("latest").alias("_latest")
         )
-        pairs = pairs.union(longer).distinct().checkpoint()
-        grown = pairs.count()
-        if grown == count:
-            break
-        count = grown
-    else:
-        raise RuntimeError("directory tree deeper than expected")
-    selves = dirs.select(F.col("entry_id").alias("d"), F.col("entry_id").alias("a"))
-    return pairs.union(selves)
+        higher = reached.select(F.col("entry_id").alias("up"), F.col("up").alias("next"))
+        reached = (
+            reached.join(below, F.col("entry_id") == F.col("of"), "left")
+            .join(higher, "up", "left")
+            .select(
+                "entry_id",
+                F.col("next").alias("up"),
+                *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in totals],
+                F.greatest("latest", "_latest").alias("latest"),
+            )
+            .checkpoint()
+        )
+    return dirs.join(reached, "entry_id").select("entry_id", "parent_id", "path", *totals, F.col("latest").alias("last_modified"))
 
 
 def directory_totals(entries: DataFrame) -> DataFrame:
     """Files, bytes and replicated bytes anywhere below every directory."""
-    files = entries.where(~F.col("is_dir"))
-    direct = files.groupBy(F.col("parent_id").alias("d")).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("size").alias("bytes"),
-        F.sum(F.col("size") * F.col("replication")).alias("raw_bytes"),
-    )
-    rolled = ancestor_pairs(entries).join(direct, "d").groupBy("a").agg(
-        F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.sum("raw_bytes").alias("raw_bytes")
-    )
-    dirs = entries.where(F.col("is_dir")).select(F.col("entry_id").alias("a"), "path")
-    return dirs.join(rolled, "a", "left").select(
-        "path",
-        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
-        F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"),
-        F.coalesce("raw_bytes", F.lit(0)).cast("long").alias("raw_bytes"),
-    )
+    return subtree_totals(entries).select("path", "files", "bytes", "raw_bytes")
+
+
+def cold_tops(entries: DataFrame, cutoff: str) -> DataFrame:
+    """The topmost directories in and below which everything was last modified before ``cutoff``, a time with its zone."""
+    cold = subtree_totals(entries).where(F.col("last_modified") < F.lit(cutoff).cast("timestamp")).checkpoint()
+    above = cold.select(F.col("entry_id").alias("parent_id"))
+    return cold.join(above, "parent_id", "left_anti").select("entry_id", "path", "files", "bytes", "raw_bytes", "last_modified")
 
 
 # ---------------------------------------------------------------- table forms
@@ -110,6 +119,11 @@ def directory_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return directory_totals(fs_entries(spark, tables_dir))
 
 
+def cold_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories without a change since the end of March 2025."""
+    return cold_tops(fs_entries(spark, tables_dir), "2025-04-01 00:00:00+00:00")
+
+
 # ------------------------------------------------------- the same results as DuckDB SQL
 
 STORAGE_BY_OWNER_SQL = """
@@ -137,3 +151,16 @@ SELECT d.path, count(f.entry_id)::BIGINT AS files, coalesce(sum(f.size), 0)::BIG
 FROM dirs d LEFT JOIN up ON up.dir_id = d.entry_id LEFT JOIN fs_entries f ON f.entry_id = up.file_id
 GROUP BY d.path
 """
+
+COLD_DIRECTORIES_SQL = """
+WITH RECURSIVE below(top, id) AS (
+  SELECT entry_id, entry_id FROM fs_entries WHERE is_dir
+  UNION ALL SELECT below.top, e.entry_id FROM below JOIN fs_entries e ON e.parent_id = below.id),
+t AS (SELECT top, count(*) FILTER (WHERE NOT is_dir)::BIGINT AS files,
+             coalesce(sum(size) FILTER (WHERE NOT is_dir), 0)::BIGINT AS bytes,
+             coalesce(sum(size * replication) FILTER (WHERE NOT is_dir), 0)::BIGINT AS raw_bytes, max(modified) AS last_modified
+      FROM below JOIN fs_entries ON entry_id = id GROUP BY top
+      HAVING max(modified) < TIMESTAMPTZ '2025-04-01 00:00:00+00')
+SELECT e.entry_id, e.path, t.files, t.bytes, t.raw_bytes, t.last_modified
+FROM t JOIN fs_entries e ON e.entry_id = t.top WHERE e.parent_id IS NULL OR e.parent_id NOT IN (SELECT top FROM t)
+"""

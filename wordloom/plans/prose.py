@@ -140,6 +140,14 @@ def bigram_model(lines: DataFrame) -> DataFrame:
     )
 
 
+def likeliest_next_tokens(lines: DataFrame) -> DataFrame:
+    """``(first, next, prob)``: the token that most often follows each token; the smallest of equally frequent ones."""
+    best = bigram_frequencies(lines).groupBy("first").agg(
+        F.min(F.struct((-F.col("cnt")).alias("less"), "second")).alias("_b"), F.sum("cnt").alias("_total")
+    )
+    return best.select("first", F.col("_b.second").alias("next"), (-F.col("_b.less") / F.col("_total")).alias("prob"))
+
+
 def tfidf(lines: DataFrame) -> DataFrame:
     """``tf * ln(N / df)`` for every (file, word); N is the number of files."""
     tf = per_file_word_frequencies(lines).withColumnRenamed("cnt", "tf")
@@ -272,6 +280,10 @@ def bigram_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bigram_model(prose_lines(spark, tables_dir))
 
 
+def bigram_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return likeliest_next_tokens(prose_lines(spark, tables_dir))
+
+
 def tfidf_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfidf(prose_lines(spark, tables_dir))
 
@@ -392,6 +404,11 @@ BIGRAM_LANGUAGE_MODEL_SQL = f"""
 SELECT first, second, cnt / sum(cnt) OVER (PARTITION BY first) AS prob FROM ({BIGRAM_COUNT_SQL})
 """
 
+BIGRAM_NEXT_WORD_SQL = f"""
+SELECT first, second AS next, prob FROM ({BIGRAM_LANGUAGE_MODEL_SQL})
+QUALIFY row_number() OVER (PARTITION BY first ORDER BY prob DESC, second) = 1
+"""
+
 TFIDF_PER_FILE_SQL = f"""
 WITH tf AS ({WORD_COUNT_PER_FILE_SQL}),
 df AS (SELECT word, count(*)::BIGINT AS df FROM tf GROUP BY word),
