@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import ALL_HAN, HAN_IDEOGRAPH, HAN_RUN
 from wordloom.operators.frequency import count_by_key
-from wordloom.operators.segment import Dictionary, dictionary_keys, line_runs, segment_distinct_runs, segment_lines
+from wordloom.operators.segment import (
+    Dictionary,
+    WeightedDictionary,
+    dictionary_keys,
+    line_runs,
+    segment_distinct_runs,
+    segment_lines,
+)
 from wordloom.session import checkpoint_root
 from wordloom.sources.tables import distinct_lines, read_lexicon, read_line_table, table_path
 
@@ -153,6 +160,11 @@ def word_count_segmented(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmented_frequencies(*_inputs(spark, tables_dir))
 
 
+def most_probable_han_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts where overlapping terms are resolved by their corpus weights."""
+    return segmented_frequencies(han_lines(spark, tables_dir), WeightedDictionary(lexicon(spark, tables_dir)))
+
+
 def segmented_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmented_frequencies_per_file(*_inputs(spark, tables_dir))
 
