@@ -173,18 +173,6 @@ def test_new_words_are_counted_as_often_as_they_occur(spark):
     assert [(r["word"], r["freq"]) for r in found] == [("甲乙", 3)]
 
 
-def test_latest_counts_upsert_is_idempotent(spark):
-    from wordloom.plans.saved_counts import latest_counts, upsert_latest
-
-    runs = spark.createDataFrame(
-        [("r1", "a", 1), ("r1", "b", 2), ("r2", "a", 5), ("r3", "c", 7)], "run string, word string, cnt bigint"
-    )
-    table = spark.createDataFrame([], "word string, cnt bigint, run string")
-    for run in ("r1", "r2", "r3", "r2"):
-        table = upsert_latest(table, runs.where(F.col("run") == run))
-    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, latest_counts(runs).collect()))
-
-
 def test_sort_job_spreads_a_large_result_over_ordered_files(spark, workdir):
     source, out = _line_table(spark, workdir, [f"w{i}\t{i * 37 % 500}" for i in range(500)]), os.path.join(workdir, "spread")
     name = "spark.sql.adaptive.coalescePartitions.enabled"

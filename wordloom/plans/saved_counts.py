@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import parent_folder, whitespace_tokens
 from wordloom.operators.frequency import with_position
 from wordloom.operators.tokens import count_pairs, parse_count_pairs
+from wordloom.session import checkpoint_root
 from wordloom.sources.tables import distinct_lines, read_line_table, table_path
+from wordloom.sources.versions import PartedTable
 
 COUNT_TABLE = "count_lines"
 
@@ -107,19 +109,41 @@ def run_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+
 def latest_counts(run_totals: DataFrame) -> DataFrame:
     """Each word's total from the greatest run holding it: ``(word, cnt, run)``."""
     latest = run_totals.groupBy("word").agg(F.max_by(F.struct("cnt", "run"), F.col("run")).alias("_l"))
     return latest.select("word", "_l.cnt", "_l.run")
 
 
-def upsert_latest(table: DataFrame, run_totals: DataFrame) -> DataFrame:
-    """Merges run totals into a ``(word, cnt, run)`` table keyed by word.
+class LatestCounts:
+    """A stored table ``(word, cnt, run)`` with each word's count from its most recent run, merged run after run.
 
-    A row is replaced only by a row of the same or a later run, so merging a
-    run again, or merging runs out of order, leaves the same table.
+    Words are dealt by a hash to ``parts``, and a merge rewrites only the parts that hold one of its words.
     """
-    return latest_counts(table.select("run", "word", "cnt").unionByName(run_totals.select("run", "word", "cnt")))
+
+    def __init__(self, spark: SparkSession, root: str, parts: int = 64):
+        self._table, self._parts = PartedTable(spark, root, "word string, cnt bigint, run string"), parts
+
+    def read(self) -> DataFrame:
+        return self._table.read().select("word", "cnt", "run")
+
+    def merge(self, run_totals: DataFrame) -> None:
+        """Inserts or updates the words of ``run_totals (run, word, cnt)``.
+
+        A count is replaced by one of the same or a later run.  So merging a run again changes nothing, a run with
+        corrected counts replaces its old ones, and the order of the runs doesn't matter.  A word that a corrected run
+        no longer holds keeps its count.
+        """
+        checkpoint_root(run_totals.sparkSession)
+        part = F.pmod(F.xxhash64("word"), F.lit(self._parts)).cast("string")
+        new = run_totals.select("word", "cnt", "run", part.alias("part"), F.lit(1).alias("sent")).checkpoint()
+        touched = new.select("part", F.lit(None).cast("string").alias("mark")).distinct().checkpoint()
+        old = self._table.read([r["part"] for r in touched.collect()]).withColumn("sent", F.lit(0))
+        latest = old.unionByName(new).groupBy("part", "word").agg(F.max_by(F.struct("cnt", "run"), F.struct("run", "sent")).alias("_l"))
+        merged = latest.select("word", "_l.cnt", "_l.run", "part").repartition("part").sortWithinPartitions("part", "word")
+        if not touched.isEmpty():
+            self._table.replace(merged, touched)
 
 
 def first_appearances(lines: DataFrame) -> DataFrame:

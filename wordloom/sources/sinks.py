@@ -102,10 +102,11 @@ def replace_rows_of_files(
     spark = rows.sparkSession
     checkpoint_root(spark)
     try:
-        existing = spark.read.parquet(table)
-    except AnalysisException:
-        existing = None
-    if existing is None:
+        # The schema is given, as a table without rows has no file that tells it.
+        existing = spark.read.schema(rows.schema).parquet(table)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(table)
         return
     files = (rows if loaded is None else loaded).select(file_col).distinct()

@@ -25,6 +25,7 @@ from wordloom.operators.segment import Dictionary, segment_lines
 from wordloom.operators.tokens import tokenize_whitespace
 from wordloom.plans.saved_counts import line_quality, saved_pairs
 from wordloom.sources.tables import LINE_SCHEMA
+from wordloom.sources.versions import VersionedTable
 
 
 def watch_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,38 +41,6 @@ def new_lines(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["path", "byte_offset"])
 
 
-class VersionedTable:
-    """A keyed table stored as one parquet folder per micro-batch version."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest complete version (before ``before`` when given)."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-
-
 def add_to_totals(table: VersionedTable, key: str, value: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function adding per-key amounts to a totals table."""
 
