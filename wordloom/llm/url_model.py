@@ -111,7 +111,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
         .select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url"))
         .withColumn("rule", _fitting(rules, 0))
         .withColumn("verdict", _fitting(rules, 1))
-        .withColumn("address", F.concat("host", "path"))
+        # The models see all of the URL, query and fragment included.
+        .withColumnRenamed("url", "address")
     )
     texts = scratch.write(pages.groupBy("address", "verdict").agg(F.count(F.lit(1)).alias("n")))
     held_out = F.pmod(F.crc32(F.col("address").cast("binary")), F.lit(5)) == 0
