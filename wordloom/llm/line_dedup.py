@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from wordloom.llm.hashing import BASE, mix, text_bytes
 from wordloom.llm.linking import link_similar_sets
@@ -221,6 +223,17 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     return result
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines whose numbers are in ``gone``, which may be null."""
+
+    def rest(text: str, numbers: np.ndarray) -> str:
+        dropped = set(numbers.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped)
+
+    return pd.Series([t if n is None else rest(t, n) for t, n in zip(texts, gone, strict=True)], dtype=object)
+
+
 def drop_repeated_lines(documents: DataFrame, percent: int = 80, keep_emptied: bool = True) -> DataFrame:
     """``documents`` with only the first of repeated lines in ``text``; other columns stay as they are.
 
@@ -231,12 +244,11 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80, keep_emptied: b
         repeated_lines(documents, percent)
         .where("not kept")
         .groupBy(F.col("doc_id").alias("of"))
-        .agg(F.array_sort(F.collect_set("line_no")).alias("gone"))
+        .agg(F.collect_set("line_no").alias("gone"))
     )
-    rest = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(gone, i)), '\\n')")
-    left = documents.join(gone, documents["doc_id"] == gone["of"], "left")
+    # The document is one column, so that its own columns may have any name.
+    rows = documents.select(F.struct("*").alias("document")).join(gone, F.col("document.doc_id") == F.col("of"), "left")
+    left = rows.withColumn("rest", _without_lines("document.text", "gone"))
     if not keep_emptied:
-        left = left.where(F.col("gone").isNull() | rest.rlike(r"[^\x09-\x0D\x20]"))
-    return left.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else documents[c] for c in documents.columns]
-    )
+        left = left.where(F.col("gone").isNull() | F.col("rest").rlike(r"[^\x09-\x0D\x20]"))
+    return left.select(*[F.col("rest" if c == "text" else f"document.`{c}`").alias(c) for c in documents.columns])
