@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -223,15 +222,15 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     return result
 
 
-@F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
     """Texts without the lines whose numbers are in ``gone``, which may be null."""
 
-    def rest(text: str, numbers: np.ndarray) -> str:
-        dropped = set(numbers.tolist())
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped)
+    def rest(text: str | None, numbers: list[int] | None) -> str | None:
+        dropped = set(numbers or ())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in dropped) if dropped else text
 
-    return pd.Series([t if n is None else rest(t, n) for t, n in zip(texts, gone, strict=True)], dtype=object)
+    return pa.array((rest(t.as_py(), n.as_py()) for t, n in zip(texts, gone, strict=True)), pa.string())
 
 
 def drop_repeated_lines(documents: DataFrame, percent: int = 80, keep_emptied: bool = True) -> DataFrame:

@@ -48,13 +48,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, expand: Expand)
     )
 
 
-def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_prefixes(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """``(id, component, n, shingle, place)`` for the rarest shingles of each set that a partner must share.
 
     A partner contains at least ``percent`` of the set, so one of the rarest
     ``n - ceil(n * percent / 100) + 1`` shingles is in it.
     """
-    rows = sets.select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    # The component joins last, as these rows are many and shuffled twice.
+    rows = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
     shared = rows.join(counts, "shingle")
     alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("id"))
@@ -62,6 +63,7 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return (
         shared.withColumn("place", alone + place)
         .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+        .join(components, "id")
         .select("id", "component", "n", "shingle", "place")
     )
 
@@ -121,7 +123,7 @@ def link_similar_sets(
     placed = groups.where("id <> first").join(found, "id")
     mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     unsettled = scratch.write(placed.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct())
-    prefixes = scratch.write(_rare_prefixes(expand(sets.join(unsettled, "id"), ["shingles"]), percent))
+    prefixes = scratch.write(_rare_prefixes(expand(sets.join(unsettled, "id", "left_semi"), ["shingles"]), unsettled, percent))
     more = scratch.write(_confirmed(_rare_pairs(prefixes, percent), sets, percent, expand))
 
     bridges = (

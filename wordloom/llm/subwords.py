@@ -7,6 +7,7 @@ word that was seen before in the same process costs only a lookup.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,9 @@ from wordloom.llm.hashing import CASED_WORD_VALUES, find_words, text_bytes
 #: Words kept between batches; beyond it the oldest knowledge is dropped and encoded anew when needed.
 REMEMBERED_WORDS = 400_000
 
+#: Words that the tokenizer gets at once.
+ENCODED_AT_ONCE = 1000
+
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of all spans ``starts[i]`` to ``starts[i] + lengths[i]``, one after another."""
@@ -29,6 +33,8 @@ class SubwordEncoder:
     """Encodes texts with a tokenizer given as the content of its JSON file."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task for each core, so threads of the tokenizer's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._forget()
 
@@ -38,7 +44,12 @@ class SubwordEncoder:
         self._pool = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        ids = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
+        # Few at a time, as the tokenizer returns far more for each word than its ids.
+        ids = [
+            e.ids
+            for at in range(0, len(words), ENCODED_AT_ONCE)
+            for e in self._tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+        ]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         first = len(self._known)
         self._known.update(zip(hashes, range(first, first + len(hashes)), strict=True))
