@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,23 +40,25 @@ class SubwordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        # Known words by their hashes, in order, and where their ids lie in the pool.
+        self._known = np.zeros(0, np.uint64)
         self._starts = self._lengths = np.zeros(0, np.int64)
         self._pool = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Adds new words, given with their hashes in ascending order."""
+        lengths, ids = [], []
         # Few at a time, as the tokenizer returns far more for each word than its ids.
-        ids = [
-            e.ids
-            for at in range(0, len(words), ENCODED_AT_ONCE)
-            for e in self._tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
-        ]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        first = len(self._known)
-        self._known.update(zip(hashes, range(first, first + len(hashes)), strict=True))
-        self._starts = np.concatenate([self._starts, len(self._pool) + np.cumsum(lengths) - lengths])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._pool = np.concatenate([self._pool, np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))])
+        for at in range(0, len(words), ENCODED_AT_ONCE):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        lengths = np.array(lengths, np.int64)
+        places = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, places, hashes)
+        self._starts = np.insert(self._starts, places, len(self._pool) + np.cumsum(lengths) - lengths)
+        self._lengths = np.insert(self._lengths, places, lengths)
+        self._pool = np.concatenate([self._pool, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in one array with ``len(texts) + 1`` offsets; word hashes with theirs."""
@@ -64,16 +67,15 @@ class SubwordEncoder:
         if len(self._known) > REMEMBERED_WORDS:
             self._forget()
         distinct, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self._known]
-        if new:
+        new = np.flatnonzero(~np.isin(distinct, self._known, assume_unique=True))
+        if len(new):
             raw, gaps = data.tobytes(), starts[1:].tolist() + [len(data)]
             begin = starts.tolist()
             last = offsets[np.searchsorted(first, at[new], side="right")].tolist()
             where = at[new].tolist()
             words = [raw[begin[w] : min(gaps[w], e)].rstrip().decode() for w, e in zip(where, last, strict=True)]
-            self._learn([keys[i] for i in new], words)
-        places = np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))[back]
+            self._learn(distinct[new], words)
+        places = np.searchsorted(self._known, distinct)[back]
         lengths = self._lengths[places]
         ids = self._pool[spans(self._starts[places], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])
