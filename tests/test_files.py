@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordloom import jobs
 from wordloom.sources import textfiles
-from wordloom.sources.sinks import replace_rows_of_files
+from wordloom.sources.versions import FileTable
 
 
 @pytest.fixture()
@@ -115,31 +115,50 @@ def test_join_job_four_shards(spark, workdir):
     spark.createDataFrame(rows, "path string, byte_offset bigint, line string").write.parquet(path)
     out = os.path.join(workdir, "joined")
     jobs.user_action_join(spark, path, out)
-    shards = _read_parts(out)
-    assert 1 <= len(shards) <= 4
-    assert [line for s in shards for line in s] == ["1\tAnn\tF\tlogin\tt\tip"]
+    shards = [_read_parts(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("shard=")]
+    assert shards == [[["1\tAnn\tF\tlogin\tt\tip"]]]
     assert spark.read.parquet(out + ".quarantine").count() == 1
 
 
+def test_join_job_spreads_a_key_with_many_rows_over_files_of_its_shard(spark, workdir):
+    users = [("/l/users.txt", i, f"{i}\tAnn\tF") for i in range(40)]
+    actions = [("/l/actions-1.log", i, f"{max(i - 3000, 7)}\tlogin\t{i}\tip") for i in range(3040)]
+    path, out = os.path.join(workdir, "log"), os.path.join(workdir, "joined")
+    spark.createDataFrame(users + actions, "path string, byte_offset bigint, line string").write.parquet(path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        jobs.user_action_join(spark, path, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {f: _read_parts(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("shard=")}
+    keys = {f: {line.split("\t")[0] for part in parts for line in part} for f, parts in files.items()}
+    assert len(files) == 4 and sum(map(len, keys.values())) == len(set.union(*keys.values())) == 33
+    assert sum(len(part) for parts in files.values() for part in parts) == 3040
+    hot = next(f for f in files if "7" in keys[f])
+    assert sum(any(line.startswith("7\t") for line in part) for part in files[hot]) > 2
+    in_order = [line.split("\t")[0] for part in files[hot] for line in part]
+    assert in_order == sorted(in_order)
+
+
 def test_reloading_files_replaces_their_rows(spark, workdir):
-    table = os.path.join(workdir, "table")
+    table = FileTable(spark, os.path.join(workdir, "table"))
     first = spark.createDataFrame([("/a", 1, "x", "d1"), ("/b", 1, "y", "d1")], "path string, n int, v string, d string")
-    replace_rows_of_files(first, table, partition_by=["d"])
+    table.load(first, partition_by=["d"])
     again = spark.createDataFrame([("/a", 1, "x2", "d1"), ("/a", 2, "z", "d2")], "path string, n int, v string, d string")
-    replace_rows_of_files(again, table, partition_by=["d"])
-    got = sorted(tuple(r) for r in spark.read.parquet(table).select("path", "n", "v", "d").collect())
+    table.load(again, partition_by=["d"])
+    got = sorted(tuple(r) for r in table.read().collect())
     assert got == [("/a", 1, "x2", "d1"), ("/a", 2, "z", "d2"), ("/b", 1, "y", "d1")]
-    replace_rows_of_files(again, table, partition_by=["d"])
-    assert spark.read.parquet(table).count() == 3
+    table.load(again, partition_by=["d"])
+    assert table.read().count() == 3
 
 
 def test_reloading_keeps_other_null_partitions_and_drops_moved_rows(spark, workdir):
-    table, schema = os.path.join(workdir, "table"), "path string, n int, d string"
+    table, schema = FileTable(spark, os.path.join(workdir, "table")), "path string, n int, d string"
 
     def load(rows, files):
         loaded = spark.createDataFrame([(f,) for f in files], "path string")
-        replace_rows_of_files(spark.createDataFrame(rows, schema), table, partition_by=["d"], loaded=loaded)
-        return sorted((tuple(r) for r in spark.read.parquet(table).select("path", "n", "d").collect()), key=repr)
+        table.load(spark.createDataFrame(rows, schema), loaded, partition_by=["d"])
+        return sorted((tuple(r) for r in table.read().collect()), key=repr)
 
     assert load([("/a", 1, None), ("/a", 2, "d1")], ["/a"]) == [("/a", 1, None), ("/a", 2, "d1")]
     assert load([("/b", 3, None)], ["/b"]) == [("/a", 1, None), ("/a", 2, "d1"), ("/b", 3, None)]
@@ -158,7 +177,7 @@ def test_failed_and_repeated_runs_leave_the_quarantine_alone(spark, workdir):
     spark.createDataFrame(rows, "path string, byte_offset bigint, line string").write.parquet(logs)
     for _ in range(2):
         jobs.action_log_table(spark, logs, table)
-        bad = spark.read.parquet(table + ".quarantine").select("line", "reason").collect()
+        bad = FileTable(spark, table + ".quarantine").read().select("line", "reason").collect()
         assert sorted(map(tuple, bad)) == [("1\tlogin\tnot-a-time\tip", "no_event_time"), ("5\tDi", "action_too_few_fields")]
 
 

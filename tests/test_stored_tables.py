@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.plans.saved_counts import LatestCounts, latest_counts
 from wordloom.sources.datasets import TextDataset
-from wordloom.sources.sinks import replace_rows_of_files
+from wordloom.sources.versions import FileTable, Totals
 
 
 def _write(folder: str, **files: str) -> None:
@@ -74,8 +74,38 @@ def test_latest_counts_merge_in_any_order_and_again(spark, workdir):
 
 @pytest.mark.parametrize("partition_by", [(), ("d",)])
 def test_tables_survive_loads_without_rows(spark, workdir, partition_by):
-    table, schema = os.path.join(workdir, "table"), "path string, n int, d string"
+    table, schema = FileTable(spark, os.path.join(workdir, "table")), "path string, n int, d string"
     files = spark.createDataFrame([("/a",)], "path string")
     for rows in ([], [("/a", 1, "x")], [], [], [("/a", 2, None)]):
-        replace_rows_of_files(spark.createDataFrame(rows, schema), table, partition_by=partition_by, loaded=files)
-        assert [tuple(r) for r in spark.read.schema(schema).parquet(table).select("path", "n", "d").collect()] == rows
+        table.load(spark.createDataFrame(rows, schema), files, partition_by)
+        assert [tuple(r) for r in table.read().collect()] == rows
+
+
+def test_a_failed_load_leaves_the_table_as_it_was(spark, workdir):
+    table, schema = FileTable(spark, os.path.join(workdir, "table")), "path string, n int, d string"
+    with pytest.raises(ValueError, match="nothing has been loaded"):
+        table.read()
+    table.load(spark.createDataFrame([("/a", 1, "x"), ("/b", 2, "x")], schema), partition_by=["d"])
+    bad = spark.createDataFrame([("/a", 3, "x"), ("/c", 4, "y")], schema)
+    fails = bad.withColumn("n", F.when(F.col("n") == 4, F.raise_error("made up for the test").cast("int")).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="made up"):
+        table.load(fails, partition_by=["d"])
+    assert sorted(map(tuple, table.read().collect())) == [("/a", 1, "x"), ("/b", 2, "x")]
+    table.load(bad, partition_by=["d"])
+    assert sorted(map(tuple, table.read().collect())) == [("/a", 3, "x"), ("/b", 2, "x"), ("/c", 4, "y")]
+
+
+def test_totals_count_a_repeated_batch_once_and_rewrite_touched_parts_only(spark, workdir):
+    totals = Totals(spark, os.path.join(workdir, "totals"), "word string, day date", "cnt", parts=8)
+
+    def add(batch_id, *rows):
+        totals.add(spark.createDataFrame(rows, "word string, cnt bigint").withColumn("day", F.lit(None).cast("date")), batch_id)
+        return {r["word"]: r["cnt"] for r in totals.read().collect()}
+
+    assert totals.read().count() == 0
+    assert add(0, ("a", 1), ("b", 2), ("a", 1), (None, 5)) == {"a": 2, "b": 2, None: 5}
+    for _ in range(2):
+        assert add(1, ("a", 3), ("c", 1)) == {"a": 5, "b": 2, "c": 1, None: 5}
+    assert add(2) == {"a": 5, "b": 2, "c": 1, None: 5}
+    assert add(3, ("b", 1)) == {"a": 5, "b": 3, "c": 1, None: 5}
+    assert totals._table.parts().where("change = 3").count() == 1

@@ -28,7 +28,6 @@ from wordloom.plans import han, logs, prose, saved_counts
 from wordloom.session import job_session
 from wordloom.sources.datasets import TextDataset
 from wordloom.sources.sinks import (
-    replace_rows_of_files,
     write_bucketed,
     write_ordered,
     write_quarantine,
@@ -38,6 +37,7 @@ from wordloom.sources.sinks import (
 )
 from wordloom.sources.tables import distinct_lines, read_lexicon, read_line_table
 from wordloom.sources.textfiles import load_text_folder
+from wordloom.sources.versions import FileTable
 
 log = logging.getLogger("wordloom.jobs")
 
@@ -110,22 +110,22 @@ def merge_saved_counts(spark, source, output, **options):
 
 
 def user_action_join(spark, source, output, **options):
-    """Joined user and action records in 4 shards keyed by key; malformed lines quarantined."""
+    """Joined user and action records in 4 shards (folders), each key in one of them; malformed lines quarantined."""
     lines = _lines(spark, source, **options)
-    joined = logs.user_action_rows(lines)
-    write_sharded(joined, output, "key", 4, ("key", "u1", "u2", "a1", "a2", "a3"))
+    joined = logs.user_action_rows(lines).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(4)))
+    write_bucketed(joined, output, "shard", "key", ("key", "u1", "u2", "a1", "a2", "a3"))
     write_quarantine(malformed_records(lines), _quarantine_path(output))
 
 
 def _load(lines, rows, bad, output, partition_by=()):
     """Replaces the rows of the files in ``lines``, and their rejected lines in the quarantine."""
     files = lines.select("path").distinct()
-    replace_rows_of_files(rows, output, partition_by=partition_by, loaded=files)
-    replace_rows_of_files(bad, _quarantine_path(output), loaded=files)
+    FileTable(lines.sparkSession, output).load(rows, files, partition_by)
+    FileTable(lines.sparkSession, _quarantine_path(output)).load(bad, files)
 
 
 def saved_counts_table(spark, source, output, **options):
-    """Loads saved counts into a parquet table partitioned by run; reloading replaces a file's rows."""
+    """Loads saved counts into a stored table partitioned by run; reloading replaces a file's rows."""
     lines = _lines(spark, source, **options)
     bad = saved_counts.quarantined_lines(lines).where(F.col("reason") == "bad_count")
     rows = saved_counts.saved_pairs(lines).withColumn("run", F.regexp_replace("path", "/[^/]*$", ""))

@@ -2,19 +2,17 @@
 
 Text outputs are ``key<TAB>value`` lines written with Spark's text writer
 (never CSV, which would quote and escape).  Every writer fails when the target
-already exists unless it is explicitly an append or a table merge.
+already exists.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import tsv_line
-from wordloom.session import checkpoint_root
 
 
 def write_tsv(rows: DataFrame, path: str, fields: Sequence[str]) -> None:
@@ -36,13 +34,14 @@ def write_sharded(rows: DataFrame, path: str, key: str, shards: int, fields: Seq
 def write_bucketed(rows: DataFrame, path: str, bucket: str, key: str, fields: Sequence[str]) -> None:
     """Writes each bucket to its own ``bucket=<value>`` folder.
 
-    Rows are range-partitioned on ``(bucket, key)`` and sorted, so the part
-    files of a folder read in name order are ordered by key, and both buckets
-    are written by many tasks rather than one per bucket.
+    Rows are range-partitioned on ``bucket``, ``key`` and the other fields and
+    sorted, so the part files of a folder read in name order are ordered by
+    key.  Many tasks write each bucket, and also a key that holds many rows.
     """
+    order = list(dict.fromkeys([bucket, key, *fields]))
     (
-        rows.repartitionByRange(bucket, key)
-        .sortWithinPartitions(bucket, key)
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .select(bucket, tsv_line(*fields).alias("value"))
         .write.mode("errorifexists")
         .partitionBy(bucket)
@@ -74,56 +73,3 @@ def write_quarantine(bad: DataFrame, path: str) -> None:
     """Writes rejected lines (with their ``path``, ``byte_offset`` and reason)
     to a new parquet table; fails if ``path`` exists."""
     bad.write.mode("errorifexists").parquet(path)
-
-
-def _in_partitions(rows: DataFrame, partitions: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on all columns of ``partitions``, where null equals null."""
-    wanted = partitions.toDF(*[f"_{c}" for c in partitions.columns])
-    same = [rows[c].eqNullSafe(wanted[f"_{c}"]) for c in partitions.columns]
-    return rows.join(wanted, same, how)
-
-
-def replace_rows_of_files(
-    rows: DataFrame,
-    table: str,
-    file_col: str = "path",
-    partition_by: Sequence[str] = (),
-    loaded: DataFrame | None = None,
-) -> None:
-    """Merges ``rows`` into a parquet table, replacing earlier rows of the same files.
-
-    ``loaded`` names the files being loaded in its column ``file_col``; by
-    default those of ``rows``.  A loaded file without a row loses its earlier
-    rows.  Rows of other files are kept.  The merged rows are checkpointed to
-    the shared checkpoint folder before the table is overwritten, because Spark
-    cannot overwrite a table it is still reading.  Only the touched partitions
-    are rewritten, unless one of them loses its last row: then the whole table is.
-    """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    try:
-        # The schema is given, as a table without rows has no file that tells it.
-        existing = spark.read.schema(rows.schema).parquet(table)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(table)
-        return
-    files = (rows if loaded is None else loaded).select(file_col).distinct()
-    others = existing.join(files, file_col, "left_anti")
-    new = rows.select(*existing.columns)
-    mode = "static"
-    merged = others.unionByName(new)
-    if partition_by:
-        replaced = existing.join(files, file_col, "left_semi")
-        touched = new.select(*partition_by).union(replaced.select(*partition_by)).distinct().checkpoint()
-        part = _in_partitions(others, touched, "left_semi").unionByName(new).checkpoint()
-        if _in_partitions(touched, part.select(*partition_by).distinct(), "left_anti").isEmpty():
-            merged, mode = part, "dynamic"
-    (
-        merged.checkpoint()
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(*partition_by)
-        .parquet(table)
-    )
