@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import file_name
 from wordloom.functions.time import file_day_midnight_seconds, utc_date, utc_hour_start
 from wordloom.operators.graph import connected_components
+from wordloom.operators.hotkeys import join_per_key
 from wordloom.operators.records import action_records, join_users_actions, user_records
 from wordloom.operators.sessions import sessionize
 from wordloom.sources.tables import distinct_lines, read_line_table, table_path
@@ -72,8 +73,8 @@ def ip_components(lines: DataFrame) -> DataFrame:
     """
     actions = action_records(lines).select("key", "ip")
     usable = actions.where(~F.col("ip").isin("", "-")).distinct()
-    hub = usable.groupBy("ip").agg(F.min("key").alias("hub"))
-    edges = usable.join(hub, "ip").select(F.col("key").alias("u"), F.col("hub").alias("v"))
+    hub = usable.groupBy("ip").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("keys"))
+    edges = join_per_key(usable, hub, "ip", "keys").select(F.col("key").alias("u"), F.col("hub").alias("v"))
     nodes = actions.select(F.col("key").alias("node"))
     return connected_components(nodes, edges).select(F.col("node").alias("key"), "component")
 

@@ -19,6 +19,7 @@ from wordloom.functions.text import (
     whitespace_tokens,
 )
 from wordloom.operators.frequency import count_by_key, top_n_per_group, with_position
+from wordloom.operators.hotkeys import join_per_key
 from wordloom.operators.tokens import (
     bigrams,
     filter_lowercase_initial,
@@ -130,12 +131,12 @@ def bigram_frequencies(lines: DataFrame) -> DataFrame:
 def bigram_model(lines: DataFrame) -> DataFrame:
     """Maximum-likelihood next-token probabilities ``P(second | first)``.
 
-    The per-``first`` totals are an aggregate joined back on ``first``; a very
-    frequent first token is a skewed join key that adaptive execution splits.
+    The per-``first`` totals are an aggregate joined back on ``first``; very
+    frequent first tokens are spread over tasks.
     """
     counts = bigram_frequencies(lines)
-    totals = counts.groupBy("first").agg(F.sum("cnt").alias("_total"))
-    return counts.join(totals, "first").select(
+    totals = counts.groupBy("first").agg(F.sum("cnt").alias("_total"), F.count(F.lit(1)).alias("_pairs"))
+    return join_per_key(counts, totals, "first", "_pairs").select(
         "first", "second", (F.col("cnt") / F.col("_total")).alias("prob")
     )
 
@@ -149,7 +150,10 @@ def likeliest_next_tokens(lines: DataFrame) -> DataFrame:
 
 
 def tfidf(lines: DataFrame) -> DataFrame:
-    """``tf * ln(N / df)`` for every (file, word); N is the number of files."""
+    """``tf * ln(N / df)`` for every (file, word); N is the number of files.
+
+    A file adds one row at most to a word, so no word holds a large part of the joined rows.
+    """
     tf = per_file_word_frequencies(lines).withColumnRenamed("cnt", "tf")
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_files = lines.select(F.count_distinct("path")).scalar()
