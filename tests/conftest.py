@@ -42,7 +42,7 @@ def sf001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def duck(sf001):
     con = duckdb.connect()
-    for name in ("book_lines", "han_lines", "lexicon", "count_lines", "log_lines", "fs_entries"):
+    for name in ("book_lines", "han_lines", "lexicon", "count_lines", "log_lines", "live_lines", "fs_entries"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sf001}/{name}.parquet'")
     return con
 

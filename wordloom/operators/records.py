@@ -10,6 +10,8 @@ ignored, and shorter lines are malformed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def route_by_file_name(lines: DataFrame) -> DataFrame:
     return lines.withColumn("side", side).where(F.col("side").isNotNull() & ~is_blank("line"))
 
 
-def _fields(lines: DataFrame, side: str) -> DataFrame:
+def _fields(lines: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
     routed = route_by_file_name(lines).where(F.col("side") == side)
-    return routed.select("path", "byte_offset", "line", tab_fields("line").alias("_f"))
+    return routed.select("path", "byte_offset", "line", *keep, tab_fields("line").alias("_f"))
 
 
 def user_records(lines: DataFrame) -> DataFrame:
@@ -38,15 +40,15 @@ def user_records(lines: DataFrame) -> DataFrame:
     return f.select("path", "byte_offset", *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(USER_FIELDS)])
 
 
-def action_records(lines: DataFrame) -> DataFrame:
-    """Well-formed action lines: ``(path, byte_offset, key, action, raw_time, event_time, ip)``.
+def action_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Well-formed action lines: ``(path, byte_offset, key, action, raw_time, event_time, ip)`` and the columns to ``keep``.
 
     ``event_time`` is NULL when the time field is in none of the accepted formats.
     """
-    f = _fields(lines, "action").where(F.size("_f") >= len(ACTION_FIELDS))
+    f = _fields(lines, "action", keep).where(F.size("_f") >= len(ACTION_FIELDS))
     cols = [F.get(F.col("_f"), i).alias(n) for i, n in enumerate(ACTION_FIELDS)]
-    return f.select("path", "byte_offset", *cols).select(
-        "path", "byte_offset", "key", "action", "raw_time", parse_event_time("raw_time").alias("event_time"), "ip"
+    return f.select("path", "byte_offset", *cols, *keep).select(
+        "path", "byte_offset", "key", "action", "raw_time", parse_event_time("raw_time").alias("event_time"), "ip", *keep
     )
 
 

@@ -328,3 +328,11 @@ SELECT path, byte_offset, event_time, (epoch(midnight) - epoch(event_time))::BIG
   FROM {_ACTIONS} WHERE event_time IS NOT NULL)
 WHERE midnight IS NOT NULL AND event_time < midnight
 """
+
+PUNCTUAL_ACTIONS_SQL = f"""
+SELECT window_start, action, count(*)::BIGINT AS lines
+FROM (SELECT path, byte_offset, action, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start
+      FROM {_ACTIONS.replace("log_lines", "live_lines")} WHERE event_time IS NOT NULL)
+JOIN (SELECT path, byte_offset, min(arrived_at) AS first FROM live_lines GROUP BY ALL) USING (path, byte_offset)
+WHERE first <= window_start + INTERVAL 7 HOUR GROUP BY ALL
+"""

@@ -6,11 +6,10 @@ Spark's streaming de-duplication state, and keeps its progress and state in a
 checkpoint folder, so a stop and restart resumes without losing or repeating a
 row.
 
-Totals tables are kept as versions: micro-batch ``n`` reads the latest version
-before ``n``, merges its changes and writes version ``n``.  A batch that is
-re-run after a failure therefore rewrites the same version from the same
-input, which makes the upsert exactly-once without a transactional table
-format.
+Totals are kept in a :class:`Totals` table: micro-batch ``n`` reads the state
+before ``n`` and rewrites only the parts that it touches.  A batch that is
+re-run after a failure therefore makes the same change from the same state,
+which makes the upsert exactly-once without a transactional table format.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.time import utc_hour_start
 from wordloom.operators.records import action_records, join_users_actions, malformed_records, user_records
 from wordloom.operators.segment import Dictionary, segment_lines
 from wordloom.operators.tokens import tokenize_whitespace
 from wordloom.plans.saved_counts import line_quality, saved_pairs
 from wordloom.sources.tables import LINE_SCHEMA
-from wordloom.sources.versions import VersionedTable
+from wordloom.sources.versions import Totals, VersionedTable
 
 
 def watch_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,47 +41,42 @@ def new_lines(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["path", "byte_offset"])
 
 
-def add_to_totals(table: VersionedTable, key: str, value: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function adding per-key amounts to a totals table."""
+def word_totals(spark: SparkSession, path: str) -> Totals:
+    """The totals table ``(word, cnt)`` of the word-counting streams."""
+    return Totals(spark, path, "word string", "cnt")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id)
-        merged = previous.unionByName(batch.select(key, value)).groupBy(key).agg(
-            F.sum(value).cast("long").alias(value)
-        )
-        table.write(merged, batch_id)
 
-    return merge
+def action_totals(spark: SparkSession, path: str) -> Totals:
+    """The totals table ``(window_start, action, lines)`` of :func:`stream_punctual_actions`."""
+    return Totals(spark, path, "window_start timestamp, action string", "lines")
 
 
-def _start_totals(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], table: VersionedTable,
-                  key: str, value: str, checkpoint: str, available_now: bool):
-    merge = add_to_totals(table, key, value)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: merge(per_batch(batch), batch_id)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _start(writer, checkpoint: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def _start_totals(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], table: Totals, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.add(per_batch(batch), batch_id))
+    return _start(writer, checkpoint, available_now)
 
 
 def stream_word_count(spark: SparkSession, source: str, totals: str, checkpoint: str,
                       available_now: bool = True, files_per_batch: int | None = None):
     """Keeps whitespace word counts of arriving prose lines in a totals table."""
-    table = VersionedTable(spark, totals, "word string, cnt bigint")
 
     def counts(batch: DataFrame) -> DataFrame:
         return tokenize_whitespace(batch).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     stream = new_lines(watch_lines(spark, source, files_per_batch))
-    return _start_totals(stream, counts, table, "word", "cnt", checkpoint, available_now)
+    return _start_totals(stream, counts, word_totals(spark, totals), checkpoint, available_now)
 
 
 def stream_count_upsert(spark: SparkSession, source: str, totals: str, quarantine: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int | None = None):
     """Merges arriving saved-count lines into per-word totals; lines with a
     malformed pair are appended to a quarantine table."""
-    table = VersionedTable(spark, totals, "word string, cnt bigint")
-    merge = add_to_totals(table, "word", "cnt")
+    table = word_totals(spark, totals)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -89,26 +84,24 @@ def stream_count_upsert(spark: SparkSession, source: str, totals: str, quarantin
             "path", "byte_offset", "line", F.lit("bad_count").alias("reason")
         )
         bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
-        merge(saved_pairs(batch).groupBy("word").agg(F.sum("cnt").alias("cnt")), batch_id)
+        table.add(saved_pairs(batch).groupBy("word").agg(F.sum("cnt").alias("cnt")), batch_id)
         batch.unpersist()
 
     stream = new_lines(watch_lines(spark, source, files_per_batch))
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = stream.writeStream.foreachBatch(per_batch)
+    return _start(writer, checkpoint, available_now)
 
 
 def stream_segmented_count(spark: SparkSession, source: str, lexicon: DataFrame, totals: str, checkpoint: str,
                            available_now: bool = True, files_per_batch: int | None = None):
     """Dictionary-segmented word counts of arriving Han lines against a static lexicon."""
     dictionary = Dictionary(lexicon)
-    table = VersionedTable(spark, totals, "word string, cnt bigint")
 
     def counts(batch: DataFrame) -> DataFrame:
         return segment_lines(batch, dictionary).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     stream = new_lines(watch_lines(spark, source, files_per_batch))
-    return _start_totals(stream, counts, table, "word", "cnt", checkpoint, available_now)
+    return _start_totals(stream, counts, word_totals(spark, totals), checkpoint, available_now)
 
 
 def stream_copy_lines(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -119,9 +112,8 @@ def stream_copy_lines(spark: SparkSession, source: str, target: str, checkpoint:
     readers of ``target`` never see files of an unfinished batch.
     """
     stream = new_lines(watch_lines(spark, source, files_per_batch)).select("line")
-    writer = stream.writeStream.format("text").option("checkpointLocation", checkpoint).option("path", target)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = stream.writeStream.format("text").option("path", target)
+    return _start(writer, checkpoint, available_now)
 
 
 def stream_user_action_join(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
@@ -171,9 +163,36 @@ def stream_hourly_actions(spark: SparkSession, source: str, totals: str, checkpo
         kept = previous.join(batch.select("window_start", "action"), ["window_start", "action"], "left_anti")
         table.write(kept.unionByName(batch.select("window_start", "action", "lines")), batch_id)
 
-    writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = counted.writeStream.outputMode("update").foreachBatch(upsert)
+    return _start(writer, checkpoint, available_now)
+
+
+def punctual_actions(lines: DataFrame, grace: str) -> DataFrame:
+    """Timed actions that were taken in (``arrived_at``) at most ``grace`` after the hour of their event had ended."""
+    actions = action_records(lines, keep=["arrived_at"]).withColumn("window_start", utc_hour_start("event_time"))
+    return actions.where(F.col("arrived_at") <= F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {grace}"))
+
+
+def stream_punctual_actions(spark: SparkSession, source: str, totals: str, checkpoint: str, grace: str = "6 hours",
+                            resent_within: str = "2 days", available_now: bool = True, files_per_batch: int | None = None):
+    """Hourly action counts over lines that a collector takes in late, or more than once.
+
+    ``source`` holds line tables with the time of arrival, ``arrived_at``.  A line counts when it arrived by ``grace``
+    after the end of its hour, so an hour's counts are final from then on.  That depends on the line alone, not on the
+    batch that brings it.  A line sent again, by ``(path, byte_offset)``, counts once if the copies arrive within
+    ``resent_within``; older lines leave the state, which therefore stays bounded.  Lines without an event time don't count.
+    """
+    reader = spark.readStream.schema(f"{LINE_SCHEMA}, arrived_at timestamp")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Copies in time are told from late ones first, as any copy may be the one that is kept.
+    punctual = punctual_actions(reader.parquet(source), grace)
+    once = punctual.withWatermark("arrived_at", resent_within).dropDuplicatesWithinWatermark(["path", "byte_offset"])
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start", "action").agg(F.count(F.lit(1)).alias("lines"))
+
+    return _start_totals(once, counts, action_totals(spark, totals), checkpoint, available_now)
 
 
 def read_text_target(spark: SparkSession, target: str) -> DataFrame:

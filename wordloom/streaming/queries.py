@@ -28,7 +28,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.stream_word_count(
         spark, table_stream_source(tables_dir, "book_lines"), totals, scratch_path(spark, "stream-checkpoint")
     ).awaitTermination()
-    return jobs.VersionedTable(spark, totals, "word string, cnt bigint").read()
+    return jobs.word_totals(spark, totals).read()
 
 
 def streaming_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def streaming_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         scratch_path(spark, "stream-quarantine"),
         scratch_path(spark, "stream-checkpoint"),
     ).awaitTermination()
-    return jobs.VersionedTable(spark, totals, "word string, cnt bigint").read()
+    return jobs.word_totals(spark, totals).read()
 
 
 def streaming_segmented_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def streaming_segmented_count(spark: SparkSession, tables_dir: str) -> DataFrame
         totals,
         scratch_path(spark, "stream-checkpoint"),
     ).awaitTermination()
-    return jobs.VersionedTable(spark, totals, "word string, cnt bigint").read()
+    return jobs.word_totals(spark, totals).read()
 
 
 def streaming_copy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +85,12 @@ def streaming_hourly_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.VersionedTable(spark, totals, "window_start timestamp, action string, lines bigint").read().select(
         "window_start", "action", F.col("lines").cast("long").alias("lines")
     )
+
+
+def streaming_punctual_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly action counts of ``live_lines``: lines taken in up to 6 hours after their hour, each once."""
+    totals = scratch_path(spark, "stream-punctual")
+    jobs.stream_punctual_actions(
+        spark, table_stream_source(tables_dir, "live_lines"), totals, scratch_path(spark, "stream-checkpoint")
+    ).awaitTermination()
+    return jobs.action_totals(spark, totals).read()
