@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from wordloom.plans.folder_counts import FolderCounts
 from wordloom.plans.saved_counts import LatestCounts, latest_counts
 from wordloom.sources.datasets import TextDataset
 from wordloom.sources.versions import FileTable, Totals
@@ -109,3 +110,30 @@ def test_totals_count_a_repeated_batch_once_and_rewrite_touched_parts_only(spark
     assert add(2) == {"a": 5, "b": 2, "c": 1, None: 5}
     assert add(3, ("b", 1)) == {"a": 5, "b": 3, "c": 1, None: 5}
     assert totals._table.parts().where("change = 3").count() == 1
+
+
+def test_folder_counts_follow_new_changed_and_deleted_files(spark, workdir, monkeypatch):
+    source, counts = os.path.join(workdir, "in"), FolderCounts(spark, os.path.join(workdir, "counts"))
+
+    def now():
+        return {r["word"]: r["cnt"] for r in counts.counts().collect()}
+
+    _write(source, a="\ufeffone two\ntwo", b="two three\n", c=" \n")
+    assert counts.refresh(source) == 3 and now() == {"one": 1, "two": 3, "three": 1}
+    assert counts.refresh(source) == 0
+    os.remove(os.path.join(source, "b"))
+    _write(source, a="one two\ntwo\nappended\n", **{"d +%": "four"})
+
+    def fail(rows, version):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(counts._table._list, "write", fail)
+        with pytest.raises(OSError, match="made up"):
+            counts.refresh(source)
+    assert now() == {"one": 1, "two": 3, "three": 1}
+    assert counts.refresh(source) == 2 and now() == {"one": 1, "two": 2, "appended": 1, "four": 1}
+    os.remove(os.path.join(source, "a"))
+    assert counts.refresh(source) == 0 and now() == {"four": 1}
+    _write(source, b="two three\n")
+    assert counts.refresh(source) == 1 and now() == {"four": 1, "two": 1, "three": 1}

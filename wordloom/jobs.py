@@ -25,7 +25,9 @@ from wordloom.functions.time import utc_date
 from wordloom.operators.records import action_records, malformed_records, unparsed_time_records, user_records
 from wordloom.operators.segment import Dictionary
 from wordloom.plans import han, logs, prose, saved_counts
+from wordloom.plans.folder_counts import FolderCounts
 from wordloom.session import job_session
+from wordloom.sources.archives import pack_files
 from wordloom.sources.datasets import TextDataset
 from wordloom.sources.sinks import (
     write_bucketed,
@@ -157,6 +159,16 @@ def ingest_new_files(spark, source, output, **_):
     log.warning("%d files loaded", TextDataset(spark, output).ingest(source))
 
 
+def refresh_word_counts(spark, source, output, **_):
+    """Brings stored word counts up to date with a folder of text files whose files come, change and go."""
+    log.warning("%d files counted", FolderCounts(spark, output).refresh(source))
+
+
+def pack_small_files(spark, source, output, **_):
+    """Packs a folder of small files into few archives with an index."""
+    pack_files(spark, source, output)
+
+
 def load_text(spark, source, output, **_):
     """Loads a folder of text files into a new line table."""
     _lines(spark, source, text=True).write.mode("errorifexists").parquet(output)
@@ -166,6 +178,8 @@ JOBS: dict[str, Callable] = {
     "load_text_folder": load_text,
     "ingest_new_files": ingest_new_files,
     "latest_word_counts": latest_word_counts,
+    "pack_small_files": pack_small_files,
+    "refresh_word_counts": refresh_word_counts,
     "word_count": word_count,
     "word_count_clean": word_count_clean,
     "word_count_by_length": word_count_by_length,

@@ -10,6 +10,13 @@ from wordloom.sources.textfiles import load_text_folder
 from wordloom.sources.versions import PartedTable
 
 
+def file_states(spark: SparkSession, folder: str) -> DataFrame:
+    """``(part, path, mark)`` for each file directly in a folder: its name, where it is, and its size and time of change."""
+    return spark.read.format("binaryFile").load(folder).select(
+        F.substring_index("path", "/", -1).alias("part"), "path", F.concat_ws(" ", "length", F.unix_micros("modificationTime")).alias("mark")
+    )
+
+
 class TextDataset:
     """The lines of text files, where each file is a part that a later load can replace."""
 
@@ -33,12 +40,9 @@ class TextDataset:
         a run without changes writes nothing.
         """
         checkpoint_root(self.spark)
-        listed = self.spark.read.format("binaryFile").load(folder).select(
-            F.substring_index("path", "/", -1).alias("part"), "path", F.concat_ws(" ", "length", F.unix_micros("modificationTime")).alias("mark")
-        )
         known = self._table.parts().select("part", "mark")
         # Checkpointed, so that a file that changes meanwhile is loaded again by the next run.
-        changed = listed.join(known, ["part", "mark"], "left_anti").checkpoint()
+        changed = file_states(self.spark, folder).join(known, ["part", "mark"], "left_anti").checkpoint()
         paths = [r["path"] for r in changed.select("path").collect()]
         if paths:
             rows = load_text_folder(self.spark, paths).withColumnRenamed("path", "part")

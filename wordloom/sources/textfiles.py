@@ -21,8 +21,8 @@ def _decoded_file_name() -> F.Column:
     return F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
 
 
-def scan_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """Reads a file, folder or glob of text files as ``(file, line)`` rows.
+def scan_lines(spark: SparkSession, path: str | list[str], recursive: bool = False) -> DataFrame:
+    """Reads a file, folder or glob of text files, or several, as ``(file, line)`` rows.
 
     LF, CR and CR LF end a line, a last line without terminator still counts,
     a UTF-8 byte-order mark opening a file is dropped, and invalid UTF-8 is
