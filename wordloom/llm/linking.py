@@ -1,13 +1,16 @@
 """Exact links between similar sets, from the keys of a locality-sensitive hash.
 
 Sets of similar size that share a key are candidates.  A group of near copies may hold a large
-part of all rows, so pairs are never listed within a group.  Two steps find
+part of all rows, so pairs are never listed within a group.  Three steps find
 every link that matters for the connected components:
 
 1. In each key's group all sets are compared with the group's smallest id only.
    Almost all links of a large group are found this way.
-2. Sets that still share a key with a set of another component, other than that
-   smallest one, go through a prefix-filtered join: shingles are ordered by rarity, and two sets that are
+2. Where the others of a group lie in several components, they are compared with
+   the next ``FURTHER_SETS`` smallest ids too.  This settles the many small groups
+   whose sets share a key by chance.
+3. Sets that still share a key with a set of another component, other than those
+   smallest ones, go through a prefix-filtered join: shingles are ordered by rarity, and two sets that are
    similar enough must share one of their rarest shingles at positions that
    leave room for the required overlap.  This finds all remaining links exactly
    and skips pairs that only have frequent shingles in common.
@@ -18,6 +21,7 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from math import log
 
 from pyspark.sql import DataFrame, Window
@@ -30,6 +34,9 @@ from wordloom.operators.graph import connected_components
 #: Sizes of sets may be this much farther apart than the similarity allows, as they are not counted exactly.
 SIZE_SLACK = 1.02
 
+#: Sets of a group, after its first, that are compared with the rest before the prefix-filtered join.
+FURTHER_SETS = 3
+
 #: Turns the named columns of a table, as they come with the sets, into arrays of shingles.
 Expand = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -78,7 +85,16 @@ def _rare_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
         .where("id_a < id_b and component_a <> component_b")
         .where(room * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
         .select(F.col("id_a").alias("u"), F.col("id_b").alias("v"))
-        .distinct()
+    )
+
+
+def _mixed_groups(placed: DataFrame) -> DataFrame:
+    """``(key, next)`` of groups with sets of several components; ``next`` is the set with the smallest id."""
+    return (
+        placed.groupBy("key")
+        .agg(F.min(F.struct("id", "component")).alias("next"), F.min("component").alias("a"), F.max("component").alias("b"))
+        .where("a < b")
+        .select("key", "next")
     )
 
 
@@ -120,11 +136,15 @@ def link_similar_sets(
     found = scratch.write(connected_components(nodes, links).withColumnRenamed("node", "id"))
 
     # The first set of a group has been compared with all others; what may be open is between those.
-    placed = groups.where("id <> first").join(found, "id")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    unsettled = scratch.write(placed.join(mixed.select("key"), "key", "left_semi").select("id", "component").distinct())
+    placed, pairs = groups.where("id <> first").select("key", "id").join(found, "id"), []
+    for _ in range(FURTHER_SETS):
+        compared = scratch.write(placed.join(_mixed_groups(placed), "key").where("id <> next.id"))
+        pairs.append(compared.where("component <> next.component").select(F.col("next.id").alias("u"), F.col("id").alias("v")))
+        placed = compared.select("key", "id", "component")
+    unsettled = scratch.write(placed.join(_mixed_groups(placed), "key", "left_semi").select("id", "component").distinct())
     prefixes = scratch.write(_rare_prefixes(expand(sets.join(unsettled, "id", "left_semi"), ["shingles"]), unsettled, percent))
-    more = scratch.write(_confirmed(_rare_pairs(prefixes, percent), sets, percent, expand))
+    candidates = reduce(DataFrame.union, pairs, _rare_pairs(prefixes, percent))
+    more = scratch.write(_confirmed(scratch.write(candidates.distinct()), sets, percent, expand))
 
     bridges = (
         more.join(found.select(F.col("id").alias("u"), F.col("component").alias("cu")), "u")
