@@ -89,11 +89,13 @@ class _Lines:
         placed = np.repeat(np.arange(len(lines), dtype=np.uint64) << np.uint64(32), np.diff(np.append(starts, len(runs)))) | runs
         placed.sort()
         distinct = np.add.reduceat(np.append(True, placed[1:] != placed[:-1]), starts, dtype=np.int32)
-        keys = np.zeros((len(lines), BANDS), np.uint64)
+        keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), axis=1)
+        product = np.empty_like(runs)
         for i, a in enumerate(MULTIPLIERS):
-            least = np.minimum.reduceat(runs * a, starts)
-            keys[:, i % BANDS] = mix(keys[:, i % BANDS] * BASE + least + np.uint64(i % BANDS))
-        return keys, distinct
+            key = keys[i % BANDS]
+            key *= BASE
+            key += np.minimum.reduceat(np.multiply(runs, a, out=product), starts)
+        return mix(keys).T, distinct
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
