@@ -85,9 +85,20 @@ def _rare_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
         .where("id_a < id_b and component_a <> component_b")
         .where(room * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
         .select(F.col("id_a").alias("u"), F.col("id_b").alias("v"))
+        .distinct()
     )
 
 
+def _sharing_a_key(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets, given as ``(id, keys)``, have a key in common.
+
+    Many sets share a rare shingle by chance.  Their few keys tell most of them apart before the sets are loaded.
+    """
+    a = sets.select(F.col("id").alias("u"), F.col("keys").alias("a"))
+    b = sets.select(F.col("id").alias("v"), F.col("keys").alias("b"))
+    return pairs.join(a, "u").join(b, "v").where(F.arrays_overlap("a", "b")).select("u", "v")
+
+
 def _mixed_groups(placed: DataFrame) -> DataFrame:
     """``(key, next)`` of groups with sets of several components; ``next`` is the set with the smallest id."""
     return (
@@ -141,9 +152,12 @@ def link_similar_sets(
         compared = scratch.write(placed.join(_mixed_groups(placed), "key").where("id <> next.id"))
         pairs.append(compared.where("component <> next.component").select(F.col("next.id").alias("u"), F.col("id").alias("v")))
         placed = compared.select("key", "id", "component")
-    unsettled = scratch.write(placed.join(_mixed_groups(placed), "key", "left_semi").select("id", "component").distinct())
-    prefixes = scratch.write(_rare_prefixes(expand(sets.join(unsettled, "id", "left_semi"), ["shingles"]), unsettled, percent))
-    candidates = reduce(DataFrame.union, pairs, _rare_pairs(prefixes, percent))
+    still_mixed = placed.join(_mixed_groups(placed), "key", "left_semi")
+    unsettled = scratch.write(still_mixed.groupBy("id", "component").agg(F.collect_set("key").alias("keys")))
+    prefixes = scratch.write(
+        _rare_prefixes(expand(sets.join(unsettled, "id", "left_semi"), ["shingles"]), unsettled.drop("keys"), percent)
+    )
+    candidates = reduce(DataFrame.union, pairs, _sharing_a_key(_rare_pairs(prefixes, percent), unsettled))
     more = scratch.write(_confirmed(scratch.write(candidates.distinct()), sets, percent, expand))
 
     bridges = (
