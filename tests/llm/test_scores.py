@@ -96,6 +96,12 @@ def test_junk_has_a_high_perplexity(spark):
     assert few.where("kept and perplexity is null").count() == 0
 
 
+def test_quality_learns_from_all_trusted_documents(spark):
+    table = spark.range(260_000).selectExpr("id AS doc_id", "concat('w', hex(xxhash64(id))) AS text", "'en' AS lang")
+    total = "round(sum(perplexity), 3)"
+    assert quality(table, table).selectExpr(total).first() == quality(table, table, learn_from=10**9).selectExpr(total).first()
+
+
 def test_every_subword_trains_the_language_model(monkeypatch):
     monkeypatch.setattr(attention_lm, "STEPS", 2)
     monkeypatch.setattr(attention_lm, "WINDOWS", 4)
