@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -122,6 +123,20 @@ def test_every_subword_trains_the_language_model(monkeypatch):
     assert all(followed[i] >= (40 if 3 <= i < 300 else 1) for i in ids.tolist())
 
 
+def test_the_language_model_takes_little_memory_in_each_task():
+    size = 49_152
+    ids = np.random.default_rng(3).integers(0, size, 60_000).astype("<u4")
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([ids.tobytes()], pa.binary())], ["doc_id", "tokens"])
+    classes = np.minimum(np.arange(size), attention_lm.FREQUENT)
+    weights = np.zeros(sum(a * b for a, b in attention_lm.SHAPES.values()), np.float32)
+    for step in (attention_lm._count_pairs(classes), attention_lm._score(classes, np.zeros(size), weights)):
+        tracemalloc.start()
+        list(step(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 80 << 20
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_language_model_learns_and_counts_are_exact(spark, odd_documents):
     held_out = F.col("doc_id") % 7 == 2
